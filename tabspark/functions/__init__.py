@@ -6,6 +6,7 @@ from tabspark.functions.text import (
     PLAIN_NUMBER,
     POSITIVE_LABEL_TEXT,
     WHITE_SPACE,
+    has_padding,
     is_missing,
     label_from_text,
     nan_to_null,
@@ -19,6 +20,7 @@ __all__ = [
     "PLAIN_NUMBER",
     "POSITIVE_LABEL_TEXT",
     "WHITE_SPACE",
+    "has_padding",
     "is_missing",
     "label_from_text",
     "nan_to_null",

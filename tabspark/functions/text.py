@@ -28,10 +28,22 @@ POSITIVE_LABEL_TEXT = ("yes", "true", "1")
 NEGATIVE_LABEL_TEXT = ("no", "false", "0")
 
 
+def has_padding(c: Column | str) -> Column:
+    """True when the first or last character is white space (false for '' and null)."""
+    c = F.col(c) if isinstance(c, str) else c
+    ws = F.lit(WHITE_SPACE)
+    edge = (F.instr(ws, F.substring(c, 1, 1)) > 0) | (F.instr(ws, F.substring(c, -1, 1)) > 0)
+    return F.coalesce((F.length(c) > 0) & edge, F.lit(False))
+
+
 def trim_white_space(c: Column | str) -> Column:
-    """Strip Unicode white space from both ends; a blank becomes '', null stays null."""
+    """Strip Unicode white space from both ends; a blank becomes '', null stays null.
+
+    Most values carry no padding, so the character-set trim runs only when an
+    end character is white space.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.btrim(c, F.lit(WHITE_SPACE))
+    return F.when(has_padding(c), F.btrim(c, F.lit(WHITE_SPACE))).otherwise(c)
 
 
 def parse_number(c: Column | str) -> Column:

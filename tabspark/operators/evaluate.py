@@ -30,12 +30,15 @@ def first_copies(df: DataFrame, keys: Sequence[str] = ("run_id", "row_id"), orde
     """One row per key: the earliest written copy (ties broken by the remaining values).
 
     Retried tasks write a row again; the first write is the one that counts.
+    A row number over the key needs one shuffle and one sort, where an
+    aggregate picking a struct would sort on both sides of the shuffle.
     """
+    from pyspark.sql import Window
+
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    ordering = F.struct(F.col(order), *[F.col(c) for c in rest if c != order])
-    picked = F.min_by(F.struct(*[F.col(c) for c in rest]), ordering)
-    return df.groupBy(*keys).agg(picked.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in rest])
+    rest = [c for c in df.columns if c not in keys and c != order]
+    w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in rest])
+    return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def labelled_pairs(scored: DataFrame, run_id: int | None = None, split: str | None = None) -> DataFrame:

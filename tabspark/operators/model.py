@@ -181,6 +181,7 @@ def fit_logistic(
     if not stats["neg"] or not stats["pos"]:
         raise InvalidLabelError("training rows hold a single class; logistic regression needs both")
     data = df.select(*[F.col(f"`{f}`").cast("double").alias(f) for f in features], y.cast("double").alias("label"), w.alias("_w"))
+    data = data.persist()
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
     lr = LogisticRegression(
         featuresCol="features",
@@ -200,6 +201,7 @@ def fit_logistic(
     if newton_steps:
         beta = refine_newton(data, list(features), beta, C, newton_steps)
         pipeline.stages[-1] = _with_coefficients(fitted, beta)
+    data.unpersist()
     coefs = dict(zip(features, beta[1:]))
     return pipeline, LinearModel(beta[0], coefs)
 

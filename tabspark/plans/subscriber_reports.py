@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabspark.functions.text import label_from_text, nan_to_null, parse_number, trim_white_space
+from tabspark.functions.text import has_padding, label_from_text, nan_to_null, parse_number, trim_white_space
 from tabspark.operators import clean as C
 from tabspark.operators import profile as P
 from tabspark.sources import telco
@@ -193,15 +193,13 @@ def profile_by_source_file(spark: SparkSession, folder: str) -> DataFrame:
             continue
         if f.name in telco.NUMBER_TEXT_COLUMNS:
             value = parse_number(F.col(f.name))
-        elif isinstance(f.dataType, T.StringType):
-            value = trim_white_space(F.col(f.name))
         elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             value = nan_to_null(F.col(f.name))
         else:
-            value = F.col(f.name)
+            value = F.col(f.name)  # trimming keeps null-ness, so the raw value decides
         has_data = has_data | value.isNotNull()
     padded_cols = list(telco.CATEGORICAL_COLUMNS) + [telco.TARGET]
-    padded = sum((F.when(F.col(c) != trim_white_space(F.col(c)), 1).otherwise(0) for c in padded_cols), F.lit(0))
+    padded = sum((has_padding(c).cast("int") for c in padded_cols), F.lit(0))
     unmapped = label_from_text(trim_white_space(F.col(telco.TARGET))).isNull()
     null_tc = parse_number(F.col("TotalCharges")).isNull()
     return raw.groupBy("source_file").agg(
