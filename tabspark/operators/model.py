@@ -157,19 +157,22 @@ def fit_logistic(
     label: str = "label",
     weight: str | None = "weight",
     C: float = 1.0,
-    max_iter: int = 500,
-    tol: float = 1e-8,
-    newton_steps: int = 4,
+    max_iter: int = 200,
+    tol: float = 1e-6,
+    newton_steps: int = 30,
+    newton_max_features: int = 1000,
 ):
     """Fit L2 logistic regression minimising 0.5 * |w|^2 + C * sum(weight_i * logloss_i).
 
-    The intercept is free and features are not standardised. MLlib minimises
-    the weighted mean loss plus regParam / 2 * |w|^2, so regParam is set to
-    1 / (C * sum of weights). L-BFGS gets close; ``newton_steps`` exact
-    Newton steps then land on the optimum (one-hot blocks that sum to one make
-    the problem ill-conditioned, where L-BFGS stalls around 1e-4). Returns the
-    fitted ``PipelineModel`` (feature assembly and regression) and the
-    coefficients as a ``LinearModel``.
+    The intercept is free and features are not standardised. Up to
+    ``newton_max_features`` features the optimum is found by distributed
+    Newton steps from zero (each one pass: per-partition gradient and Hessian
+    with NumPy, summed by a grouped aggregate), which land on the exact
+    optimum in a few passes even when one-hot blocks that sum to one make the
+    problem ill-conditioned. Wider models use MLlib's L-BFGS, with regParam =
+    1 / (C * sum of weights) since MLlib minimises the weighted mean loss plus
+    regParam / 2 * |w|^2. Returns a ``PipelineModel`` (feature assembly and an
+    MLlib logistic model carrying the coefficients) and a ``LinearModel``.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -177,31 +180,35 @@ def fit_logistic(
 
     y = F.col(label)
     w = F.col(weight) if weight else F.lit(1.0)
-    stats = df.agg(F.count_if(y == 0).alias("neg"), F.count_if(y == 1).alias("pos"), F.sum(w).alias("w")).first()
-    if not stats["neg"] or not stats["pos"]:
-        raise InvalidLabelError("training rows hold a single class; logistic regression needs both")
     data = df.select(*[F.col(f"`{f}`").cast("double").alias(f) for f in features], y.cast("double").alias("label"), w.alias("_w"))
     data = data.persist()
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        weightCol="_w",
-        regParam=1.0 / (C * float(stats["w"])),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-        family="binomial",
-    )
-    pipeline = Pipeline(stages=[assembler, lr]).fit(data)
-    fitted = pipeline.stages[-1]
-    beta = [float(fitted.intercept)] + [float(c) for c in fitted.coefficients.toArray()]
-    if newton_steps:
-        beta = refine_newton(data, list(features), beta, C, newton_steps)
-        pipeline.stages[-1] = _with_coefficients(fitted, beta)
-    data.unpersist()
+    try:
+        stats = data.agg(F.count_if(F.col("label") == 0).alias("neg"), F.count_if(F.col("label") == 1).alias("pos"), F.sum("_w").alias("w")).first()
+        if not stats["neg"] or not stats["pos"]:
+            raise InvalidLabelError("training rows hold a single class; logistic regression needs both")
+        newton = len(features) <= newton_max_features and newton_steps > 0
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
+        lr = LogisticRegression(
+            featuresCol="features",
+            labelCol="label",
+            weightCol="_w",
+            regParam=1.0 / (C * float(stats["w"])),
+            elasticNetParam=0.0,
+            standardization=False,
+            fitIntercept=True,
+            maxIter=0 if newton else max_iter,
+            tol=tol,
+            family="binomial",
+        )
+        pipeline = Pipeline(stages=[assembler, lr]).fit(data)
+        fitted = pipeline.stages[-1]
+        if newton:
+            beta = refine_newton(data, list(features), [0.0] * (len(features) + 1), C, newton_steps)
+            pipeline.stages[-1] = _with_coefficients(fitted, beta)
+        else:
+            beta = [float(fitted.intercept)] + [float(c) for c in fitted.coefficients.toArray()]
+    finally:
+        data.unpersist()
     coefs = dict(zip(features, beta[1:]))
     return pipeline, LinearModel(beta[0], coefs)
 
@@ -227,7 +234,7 @@ def _with_coefficients(fitted, beta: list[float]):
     return model
 
 
-def refine_newton(data: DataFrame, features: list[str], beta: list[float], C: float, steps: int = 3, tol: float = 1e-13) -> list[float]:
+def refine_newton(data: DataFrame, features: list[str], beta: list[float], C: float, steps: int = 30, tol: float = 1e-12) -> list[float]:
     """Newton steps on the weighted L2 objective from a starting point, to reach its exact optimum.
 
     Each step is one distributed pass: every partition reduces its rows to the
@@ -239,6 +246,8 @@ def refine_newton(data: DataFrame, features: list[str], beta: list[float], C: fl
 
     d = len(features) + 1
     cols = list(features)
+    upper = np.triu_indices(d)
+    n_out = d + len(upper[0])
 
     for _ in range(steps):
         b = np.array(beta, dtype=float)
@@ -255,25 +264,27 @@ def refine_newton(data: DataFrame, features: list[str], beta: list[float], C: fl
                 p = 1.0 / (1.0 + np.exp(-(x @ b)))
                 g += x.T @ (w * (p - y))
                 h += (x * (w * p * (1.0 - p))[:, None]).T @ x
-            yield pd.DataFrame({"k": np.arange(d + d * d, dtype=np.int64), "v": np.concatenate([g, h.ravel()])})
+            yield pd.DataFrame({"k": np.arange(n_out, dtype=np.int64), "v": np.concatenate([g, h[upper]])})
 
         sums = (
             data.select(*cols, "label", "_w")
             .mapInPandas(parts, "k long, v double")
             .groupBy("k")
             .agg(F.sum("v").alias("v"))
-            .collect()
+            .toPandas()
         )
-        vec = np.zeros(d + d * d)
-        for r in sums:
-            vec[r["k"]] = r["v"]
+        vec = np.zeros(n_out)
+        vec[sums["k"].to_numpy()] = sums["v"].to_numpy()
+        hu = np.zeros((d, d))
+        hu[upper] = vec[d:]
+        hfull = hu + hu.T - np.diag(np.diag(hu))
         pen = np.eye(d)
         pen[0, 0] = 0.0
         grad = pen @ b + C * vec[:d]
-        hess = pen + C * vec[d:].reshape(d, d)
+        hess = pen + C * hfull
         step = np.linalg.solve(hess, grad)
         beta = [float(v) for v in (b - step)]
-        if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(b))):
+        if np.max(np.abs(step)) <= tol * max(1.0, float(np.max(np.abs(b)))):
             break
     return beta
 
