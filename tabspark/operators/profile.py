@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabspark.functions.text import is_missing, nan_to_null
-from tabspark.operators.ranking import exact_quantiles
+from tabspark.operators.ranking import column_quantiles
 from tabspark.sources import telco
 
 
@@ -170,8 +170,10 @@ def _columns_frame(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def quartiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.25, 0.75)) -> DataFrame:
     """Exact interpolated quantiles per numeric column; every column present, nulls where no values."""
-    q = exact_quantiles(_numeric_long(df, columns), "column", "value", probs)
-    return _columns_frame(df, columns).join(q, on="column", how="left").orderBy("_pos").drop("_pos")
+    q = column_quantiles(df, columns, probs)
+    rows = [(c, *(q[c] if q[c] is not None else [None] * len(probs))) for c in columns]
+    schema = "column string, " + ", ".join(f"q_{i} double" for i in range(len(probs)))
+    return _long(df, rows, schema)
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:

@@ -165,3 +165,36 @@ def exact_quantiles(long_df: DataFrame, by: str, value: str, probs: Sequence[flo
         picks.append((v0 + (v1 - v0) * F.first(frac)).alias(f"q_{i}"))
     located = hit.groupBy(by).agg(*picks)
     return stats.select(by, "n").join(located, on=by, how="left")
+
+
+SMALL_DISTINCT = 1_000_000
+
+
+def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], small_distinct: int = SMALL_DISTINCT) -> dict[str, list | None]:
+    """Exact interpolated quantiles per column (NaN and null ignored); None for a column without values.
+
+    One pass of HLL sketches estimates each column's distinct values. Columns
+    with at most ``small_distinct`` use Spark's exact ``percentile``, whose
+    buffer holds one entry per distinct value and is therefore bounded; the
+    rest go through ``exact_quantiles``, which never holds a column in one task.
+    """
+    if not columns:
+        return {}
+    vals = {c: F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")) for c in columns}
+    est = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(vals[c].cast("string"), 12)).alias(f"_d{i}") for i, c in enumerate(columns)]).first()
+    # The sketch is within a few percent; the margin keeps the buffer bound safe.
+    small = [c for i, c in enumerate(columns) if est[f"_d{i}"] * 1.1 <= small_distinct]
+    large = [c for c in columns if c not in small]
+    out: dict[str, list | None] = {}
+    if small:
+        arr = F.array(*[F.lit(float(p)) for p in probs])
+        r = df.agg(*[F.percentile(vals[c], arr).alias(f"_q{i}") for i, c in enumerate(small)]).first()
+        for i, c in enumerate(small):
+            out[c] = list(r[f"_q{i}"]) if r[f"_q{i}"] is not None else None
+    if large:
+        long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), vals[c].alias("value")) for c in large]))).select("col.column", "col.value")
+        for row in exact_quantiles(long, "column", "value", probs).collect():
+            out[row["column"]] = [row[f"q_{i}"] for i in range(len(probs))] if row["q_0"] is not None else None
+        for c in large:
+            out.setdefault(c, None)
+    return out
