@@ -281,3 +281,39 @@ def binned_areas(pairs: DataFrame, by: Sequence[str], bins: int = 1 << 17, score
             "roc_auc_approx"
         ),
     )
+
+
+def score_bins(pairs: DataFrame, by: Sequence[str], bins: int, score: str = "proba") -> DataFrame:
+    """Rows per group and equal-width score bin on [0, 1] (a score of 1.0 goes to the last bin)."""
+    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return pairs.groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def stability_index(binned: DataFrame, group: str, baseline: object, bins: int, smoothing: float = 0.5) -> DataFrame:
+    """Population stability index of every group's bin shares against the baseline group's.
+
+    PSI = sum over bins of (p - q) * ln(p / q), with p the group's share and q
+    the baseline's; ``smoothing`` rows are added to every bin so empty bins stay
+    finite. Works on the small binned table (groups x bins rows).
+    """
+    grid = binned.select(group).distinct().select(group, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    full = grid.join(binned, on=[group, "bin"], how="left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+    totals = full.groupBy(group).agg(F.sum("rows").alias("total"))
+    shares = full.join(totals, on=group).withColumn(
+        "share", (F.col("rows") + smoothing) / (F.col("total") + smoothing * bins)
+    )
+    base = shares.where(F.col(group) == F.lit(baseline)).select("bin", F.col("share").alias("base"))
+    return shares.join(base, on="bin").groupBy(group).agg(
+        F.first("total").alias("rows"),
+        F.sum((F.col("share") - F.col("base")) * F.log(F.col("share") / F.col("base"))).alias("psi"),
+    )
+
+
+def calibration(pairs: DataFrame, by: Sequence[str], bins: int = 10, score: str = "proba", label: str = "label") -> DataFrame:
+    """Per group and equal-width score bin: rows, mean score and observed positive rate."""
+    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return pairs.groupBy(*by, b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(score).alias("mean_proba"),
+        F.avg(F.col(label).cast("double")).alias("positive_rate"),
+    )

@@ -246,3 +246,20 @@ def evaluation_report(spark: SparkSession, folder: str, run_id: int = 1, tuning_
     """Evaluation job for one run: areas, default and tuned thresholds, confusion cells and class reports."""
     metrics, _ = evaluation_metrics(E.labelled_pairs(scored(spark, folder), run_id), tuning_split)
     return metrics
+
+
+def score_drift_by_run(spark: SparkSession, folder: str, baseline_run: int = 1, bins: int = 20) -> DataFrame:
+    """Score drift: population stability index of each run's score distribution against a baseline run.
+
+    Each (run_id, row_id) pair counts once; scores are binned into ``bins``
+    equal-width bins. A PSI above about 0.2 is commonly read as a shift worth a look.
+    """
+    pairs = E.first_copies(scored(spark, folder).where(F.col("proba").isNotNull()))
+    binned = E.score_bins(pairs, ["run_id"], bins)
+    return E.stability_index(binned, "run_id", baseline_run, bins).select("run_id", "rows", "psi")
+
+
+def calibration_by_run(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Reliability of each run's probabilities: per score decile, rows, mean score and observed positive rate."""
+    pairs = E.labelled_pairs(scored(spark, folder))
+    return E.calibration(pairs, ["run_id"], bins).select("run_id", "bin", "rows", "mean_proba", "positive_rate")

@@ -170,3 +170,21 @@ FROM pairs ORDER BY proba DESC, row_id ASC LIMIT 10"""
 APPLY_THRESHOLD_SQL = """SELECT s.run_id, s.row_id, s.proba, coalesce(r.threshold, 0.5) AS threshold,
        CAST(CASE WHEN s.proba IS NULL THEN NULL WHEN s.proba >= coalesce(r.threshold, 0.5) THEN 1 ELSE 0 END AS INTEGER) AS pred
 FROM scored_rows s LEFT JOIN scoring_runs r USING (run_id)"""
+
+SCORE_DRIFT_BY_RUN_SQL = f"""WITH {_pairs("TRUE", labelled=False)}, binned AS (
+  SELECT run_id, CAST(least(greatest(floor(proba * 20), 0), 19) AS INTEGER) AS bin, count(*) AS rows FROM pairs GROUP BY ALL
+), grid AS (
+  SELECT r.run_id, g.bin::INTEGER AS bin FROM (SELECT DISTINCT run_id FROM binned) r CROSS JOIN range(0, 20) AS g(bin)
+), full_grid AS (
+  SELECT grid.run_id, grid.bin, coalesce(binned.rows, 0) AS rows FROM grid LEFT JOIN binned USING (run_id, bin)
+), shares AS (
+  SELECT run_id, bin, sum(rows) OVER (PARTITION BY run_id) AS total,
+         (rows + 0.5) / (sum(rows) OVER (PARTITION BY run_id) + 0.5 * 20) AS share FROM full_grid
+), base AS (SELECT bin, share AS base FROM shares WHERE run_id = 1)
+SELECT run_id, CAST(max(total) AS BIGINT) AS rows, sum((share - base) * ln(share / base)) AS psi
+FROM shares JOIN base USING (bin) GROUP BY run_id"""
+
+CALIBRATION_BY_RUN_SQL = f"""WITH {_pairs("TRUE")}
+SELECT run_id, CAST(least(greatest(floor(proba * 10), 0), 9) AS INTEGER) AS bin, CAST(count(*) AS BIGINT) AS rows,
+       avg(proba) AS mean_proba, avg(CAST(label AS DOUBLE)) AS positive_rate
+FROM pairs GROUP BY ALL"""

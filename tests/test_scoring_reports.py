@@ -24,6 +24,8 @@ CASES = [
     ("retried_score_rows", S.RETRIED_SCORE_ROWS_SQL, False),
     ("top_rows", S.TOP_ROWS_SQL, True),
     ("apply_threshold", S.APPLY_THRESHOLD_SQL, False),
+    ("score_drift_by_run", S.SCORE_DRIFT_BY_RUN_SQL, False),
+    ("calibration_by_run", S.CALIBRATION_BY_RUN_SQL, False),
 ]
 
 
@@ -103,3 +105,10 @@ def test_first_copy_wins(spark):
     )
     got = {r["row_id"]: r["proba"] for r in E.first_copies(df).collect()}
     assert got == {5: 0.1, 6: 0.3}
+
+
+def test_stability_index_is_zero_for_the_baseline_and_positive_otherwise(spark):
+    rows = [(1, i, float(i % 10) / 10 + 0.05) for i in range(200)] + [(2, i, 0.95) for i in range(200)]
+    df = spark.createDataFrame(rows, "run_id long, row_id long, proba double")
+    out = {r["run_id"]: r["psi"] for r in E.stability_index(E.score_bins(df, ["run_id"], 20), "run_id", 1, 20).collect()}
+    assert out[1] == pytest.approx(0.0) and out[2] > 1.0
