@@ -141,13 +141,18 @@ def approx_distinct_counts(
     return _long(df, [(c, values[c]) for c in cols], "column string, approx_distinct bigint")
 
 
+def _total(df: DataFrame) -> int:
+    """Row count, taken once so shares can use it as a literal instead of a single-task window."""
+    return df.count()
+
+
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Rows per value of ``column`` (null is a value) and the share of all rows."""
-    w = Window.partitionBy()
+    total = _total(df)
     return (
         df.groupBy(_q(column).alias("value"))
         .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("share", F.col("rows") / F.sum("rows").over(w))
+        .withColumn("share", F.col("rows") / F.lit(float(total)))
         .orderBy(F.desc("rows"), F.asc_nulls_last("value"))
     )
 
@@ -267,11 +272,11 @@ def numeric_histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) ->
 def null_drilldown(df: DataFrame, column: str = "TotalCharges", by: str = "tenure") -> DataFrame:
     """Rows where ``column`` is null, counted by the value of ``by`` (in its own order, null last)."""
     sel = df.where(_missing(df, column))
-    w = Window.partitionBy()
+    total = _total(sel)
     return (
         sel.groupBy(_q(by).alias("_g"))
         .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("rate", F.col("rows") / F.sum("rows").over(w))
+        .withColumn("rate", F.col("rows") / F.lit(float(max(total, 1))))
         .orderBy(F.asc_nulls_last("_g"))
         .select(F.col("_g").cast("string").alias("g_value"), "rows", "rate")
     )
