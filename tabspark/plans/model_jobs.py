@@ -49,10 +49,17 @@ def predict_proba(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_score(
-    spark: SparkSession, folder: str, run_id: int = 1, threshold: float | None = None, output_root: str | None = None
+    spark: SparkSession,
+    folder: str,
+    run_id: int = 1,
+    threshold: float | None = None,
+    output_root: str | None = None,
+    evaluation_path: str | None = None,
 ) -> DataFrame:
     """Scoring job: the run's model over every feature row, written under the run's output folder.
 
+    The threshold is ``threshold`` if given, else the tuned threshold of an
+    evaluation document at ``evaluation_path``, else the run's, else 0.5.
     Rows with a null or NaN feature the model uses go to a quarantine table
     beside the output. The output folder is replaced as a whole, so a rerun
     after a stop leaves neither partial nor duplicate rows. Returns the rows
@@ -60,6 +67,10 @@ def batch_score(
     """
     run = _run(spark, folder, run_id)
     model = models(spark, folder)[run["model_id"]]
+    if threshold is None and evaluation_path is not None:
+        from tabspark.plans.scoring_reports import read_threshold_star
+
+        threshold = read_threshold_star(evaluation_path, default=run["threshold"] if run["threshold"] is not None else 0.5)
     t = threshold if threshold is not None else (run["threshold"] if run["threshold"] is not None else 0.5)
     root = output_root or fresh_dir(spark, "batch-score")
     good, bad = M.score(features(spark, folder), model, t)

@@ -242,9 +242,19 @@ def read_threshold_star(path: str, default: float = 0.5) -> float:
         return default
 
 
-def evaluation_report(spark: SparkSession, folder: str, run_id: int = 1, tuning_split: str = "val") -> DataFrame:
-    """Evaluation job for one run: areas, default and tuned thresholds, confusion cells and class reports."""
-    metrics, _ = evaluation_metrics(E.labelled_pairs(scored(spark, folder), run_id), tuning_split)
+def evaluation_report(
+    spark: SparkSession, folder: str, run_id: int = 1, tuning_split: str = "val", output_root: str | None = None
+) -> DataFrame:
+    """Evaluation job for one run: areas, default and tuned thresholds, confusion cells and class reports.
+
+    Writes ``evaluation.json`` (job name, UTC stamp, metrics, threshold_star)
+    under ``output_root``; ``read_threshold_star`` gives the scoring job its threshold.
+    """
+    from tabspark.session import fresh_dir
+
+    metrics, t_star = evaluation_metrics(E.labelled_pairs(scored(spark, folder), run_id), tuning_split)
+    metrics = metrics.cache()
+    write_evaluation(metrics, t_star, output_root or fresh_dir(spark, "evaluation"), f"evaluate-run-{run_id}")
     return metrics
 
 

@@ -6,6 +6,11 @@ returns a DataFrame; nothing is collected except column-sized statistics.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,12 +18,20 @@ from pyspark.sql import types as T
 from tabspark.functions.text import has_padding, label_from_text, nan_to_null, parse_number, trim_white_space
 from tabspark.operators import clean as C
 from tabspark.operators import profile as P
+from tabspark.session import fresh_dir
 from tabspark.sources import telco
 from tabspark.sources.tables import read_table
 
+log = logging.getLogger(__name__)
 PROFILED = telco.DATA_COLUMNS
 
 
+def _write_json(path: str, doc: dict) -> None:
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as fh:
+        json.dump(doc, fh, indent=2, default=str)
+
+
 def subscribers(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "subscribers")
 
@@ -59,11 +72,18 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def binarize_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows with an integer label; the rows dropped for a null or unmapped target are counted and logged."""
+    outcome = C.label_outcomes(cleaned(spark, folder)).first()
+    log.info("labels: kept %s, dropped %s null and %s unmapped", outcome["kept"], outcome["dropped_null"], outcome["dropped_unmapped"])
     return labelled(spark, folder)
 
 
-def unmapped_label_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return C.unmapped_label_counts(cleaned(spark, folder))
+def unmapped_label_rows(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Counts of rows whose target cannot be mapped, per raw value; the rows themselves go to a quarantine table."""
+    df = cleaned(spark, folder)
+    root = output_root or fresh_dir(spark, "quarantine")
+    C.unmapped_label_rows(df).write.mode("overwrite").parquet(os.path.join(root, "unmapped_labels"))
+    return C.unmapped_label_counts(df)
 
 
 def table_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,8 +162,12 @@ def sample_rows(spark: SparkSession, folder: str, n: int = 5, seed: int = 42) ->
     return P.sample_rows(cleaned(spark, folder), n, seed).select("source_file", "ingested_at", "tenure", "Contract", "Churn")
 
 
-def profile_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per data column: role, rows, nulls, distinct values and IQR outliers (numeric columns only)."""
+def profile_report(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Per data column: role, rows, nulls, distinct values and IQR outliers (numeric columns only).
+
+    Also writes the report document (rows, columns, roles, null, distinct and
+    outlier counts, target counts) as ``report.json`` under ``output_root``.
+    """
     df = cleaned(spark, folder).cache()
     try:
         nulls = {r["column"]: (r["rows"], r["nulls"]) for r in P.null_counts(df).collect()}
@@ -155,13 +179,29 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
         (c, P.column_role(df, c), nulls[c][0], nulls[c][1], distinct[c], outliers.get(c))
         for c in telco.DATA_COLUMNS
     ]
+    targets = P.target_distribution(cleaned(spark, folder)).collect()
+    doc = {
+        "rows": rows[0][2] if rows else 0,
+        "columns": [r[0] for r in rows],
+        "roles": {r[0]: r[1] for r in rows},
+        "null_counts": {r[0]: r[3] for r in rows},
+        "nunique": {r[0]: r[4] for r in rows},
+        "outliers_iqr_count": {r[0]: r[5] for r in rows if r[5] is not None},
+        "target": telco.TARGET,
+        "target_counts": {("null" if t["value"] is None else t["value"]): t["rows"] for t in targets},
+    }
+    _write_json(os.path.join(output_root or fresh_dir(spark, "profile"), "report.json"), doc)
     return spark.createDataFrame(
         rows, "column string, role string, rows bigint, nulls bigint, distinct_values bigint, outliers bigint"
     )
 
 
-def profile_digest(spark: SparkSession, folder: str) -> DataFrame:
-    """Short profile: rows and columns, target counts, null columns, top correlations and top mutual informations."""
+def profile_digest(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Short profile: rows and columns, target counts, null columns, top correlations and top mutual informations.
+
+    Also writes the digest document, values rounded half-even to 3 places and
+    stamped in UTC, as ``profile_digest.json`` under ``output_root``.
+    """
     df = cleaned(spark, folder).cache()
     try:
         data_cols = P.data_columns(df)
@@ -175,7 +215,12 @@ def profile_digest(spark: SparkSession, folder: str) -> DataFrame:
         rows += [("top_categorical_mi", r["column"], r["mi"]) for r in P.mutual_information(df, telco.CATEGORICAL_COLUMNS).limit(5).collect()]
     finally:
         df.unpersist()
-    return spark.createDataFrame(rows, "section string, name string, value double")
+    out = spark.createDataFrame(rows, "section string, name string, value double")
+    doc: dict = {"generated_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+    for r in out.select("section", "name", F.bround("value", 3).alias("v")).collect():
+        doc.setdefault(r["section"], {})["null" if r["name"] is None else r["name"]] = r["v"]
+    _write_json(os.path.join(output_root or fresh_dir(spark, "profile"), "profile_digest.json"), doc)
+    return out
 
 
 def profile_by_source_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,3 +112,10 @@ def test_stability_index_is_zero_for_the_baseline_and_positive_otherwise(spark):
     df = spark.createDataFrame(rows, "run_id long, row_id long, proba double")
     out = {r["run_id"]: r["psi"] for r in E.stability_index(E.score_bins(df, ["run_id"], 20), "run_id", 1, 20).collect()}
     assert out[1] == pytest.approx(0.0) and out[2] > 1.0
+
+
+def test_evaluation_document_feeds_the_threshold(spark, small, tmp_path):
+    metrics = {(r["section"], r["metric"]): r["value"] for r in R.evaluation_report(spark, small, output_root=str(tmp_path)).collect()}
+    t_star = R.read_threshold_star(str(tmp_path / "evaluation.json"))
+    assert t_star == pytest.approx(metrics[("summary", "threshold_star")])
+    assert R.read_threshold_star(str(tmp_path / "missing.json"), default=0.5) == 0.5

@@ -35,3 +35,23 @@ def test_matches_reference_sql(spark, data_root, name, sql, ordered, scale):
     got = getattr(R, name)(spark, folder).collect()
     want = duck(folder).execute(sql).fetchall()
     assert_same_rows(got, want, ordered=ordered, rel=1e-9, abs_=1e-9)
+
+
+def test_documents_are_written(spark, small, tmp_path):
+    import json
+
+    R.profile_report(spark, small, output_root=str(tmp_path)).collect()
+    R.profile_digest(spark, small, output_root=str(tmp_path)).collect()
+    report = json.load(open(tmp_path / "report.json"))
+    digest = json.load(open(tmp_path / "profile_digest.json"))
+    assert report["rows"] > 0 and report["target"] == "Churn" and "generated_at" in digest
+    assert all(round(v, 3) == v for v in digest["top_numeric_corr"].values() if v is not None)
+
+
+def test_union_by_name_aligns_parts(spark):
+    from tabspark.sources.tables import union_by_name
+
+    a = spark.createDataFrame([(1, "x")], "b int, a string")
+    b = spark.createDataFrame([("y",)], "a string")
+    rows = [tuple(r) for r in union_by_name([a, b]).collect()]
+    assert sorted(rows, key=str) == sorted([("x", "1"), ("y", None)], key=str)
