@@ -143,8 +143,12 @@ def training_rows(spark: SparkSession, folder: str, split: str = "train") -> tup
 
 def _fit(spark: SparkSession, folder: str, mode: str, C_: float = 1.0):
     train, names = training_rows(spark, folder)
-    train = M.as_int_label(train)
+    unlabelled = train.where(F.col("label").isNull()).count()
+    if unlabelled:
+        log.info("%d training rows without a label are left out", unlabelled)
+    train = train.where(F.col("label").isNotNull())
     C.assert_binary_label(train)
+    train = M.as_int_label(train)
     weighted = M.attach_weights(train, mode)
     pipeline, model = M.fit_logistic(weighted, names, C=C_)
     return pipeline, model, names

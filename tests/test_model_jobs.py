@@ -91,3 +91,16 @@ def test_single_class_is_rejected(spark):
     df = spark.createDataFrame([(1.0, 1), (2.0, 1)], "f0 double, label int").withColumn("weight", __import__("pyspark.sql.functions", fromlist=["lit"]).lit(1.0))
     with pytest.raises(ValueError, match="single class"):
         M.fit_logistic(df, ["f0"])
+
+
+def test_training_job_rejects_invalid_labels(spark, data_root):
+    from tabspark.operators.clean import InvalidLabelError
+
+    # The odd table set has training rows without a label; the training job validates and fails.
+    with pytest.raises(InvalidLabelError, match="null"):
+        J.train_and_save(spark, f"{data_root}/odd")
+
+
+def test_fit_leaves_unlabelled_rows_out(spark, data_root):
+    rows = J.train_logistic_regression(spark, f"{data_root}/odd").collect()
+    assert len(rows) == 25 and all(r["coefficient"] == r["coefficient"] for r in rows)
