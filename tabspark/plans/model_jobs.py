@@ -284,3 +284,33 @@ def audit_predictions(spark: SparkSession, folder: str, output_root: str | None
     return audit.join(written.select("run_id", F.col("rows").alias("_w")), on="run_id", how="left").select(
         "run_id", "files", "rows", "header_ok", F.coalesce(F.col("rows") == F.col("_w"), F.lit(False)).alias("matches")
     )
+
+
+def feature_drift_by_split(spark: SparkSession, folder: str, bins: int = 10, baseline: str = "train") -> DataFrame:
+    """Input drift: population stability index of every feature in each split against the training split.
+
+    Bins are equal-width over the training range of the feature (values
+    outside it fall in the end bins); nulls and NaN are left out. All
+    features go through one unpivot and one grouped count, then the small
+    (feature, split, bin) table is compared with the baseline split.
+    """
+    df = features(spark, folder)
+    names = M.feature_names(df)
+    long = df.select(
+        "split", F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in names])).alias("kv")
+    ).select("split", "kv.feature", F.nanvl("kv.value", F.lit(None).cast("double")).alias("value")).where(F.col("value").isNotNull())
+    ranges = long.where(F.col("split") == baseline).groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    width = (F.col("hi") - F.col("lo")) / bins
+    b = F.when(width > 0, F.least(F.greatest(F.floor((F.col("value") - F.col("lo")) / width), F.lit(0)), F.lit(bins - 1))).otherwise(F.lit(0))
+    binned = long.join(ranges, on="feature").groupBy("feature", "split", b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    grid = binned.select("feature", "split").distinct().select("feature", "split", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    full = grid.join(binned, on=["feature", "split", "bin"], how="left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+    totals = full.groupBy("feature", "split").agg(F.sum("rows").alias("total"))
+    shares = full.join(totals, on=["feature", "split"]).withColumn("share", (F.col("rows") + 0.5) / (F.col("total") + 0.5 * bins))
+    base = shares.where(F.col("split") == baseline).select("feature", "bin", F.col("share").alias("base"))
+    return (
+        shares.where(F.col("split") != baseline)
+        .join(base, on=["feature", "bin"])
+        .groupBy("feature", "split")
+        .agg(F.first("total").alias("rows"), F.sum((F.col("share") - F.col("base")) * F.log(F.col("share") / F.col("base"))).alias("psi"))
+    )

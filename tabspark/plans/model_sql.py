@@ -100,3 +100,25 @@ FROM scoring_runs r LEFT JOIN agg USING (run_id, model_id)"""
 WRITE_PREDICTIONS_SQL = f"""WITH {_FIRST_SCORED}
 SELECT p.run_id, CAST(count(*) AS BIGINT) AS rows, CAST(count_if(p.proba >= coalesce(r.threshold, 0.5)) AS BIGINT) AS positives
 FROM pairs p JOIN scoring_runs r USING (run_id) GROUP BY p.run_id"""
+
+_FEATURE_LONG = "\n  UNION ALL ".join(f"SELECT split, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM feature_rows" for c in _F)
+
+FEATURE_DRIFT_BY_SPLIT_SQL = f"""WITH long AS (
+  {_FEATURE_LONG}
+), vals AS (SELECT * FROM long WHERE value IS NOT NULL AND NOT isnan(value)),
+ranges AS (SELECT feature, min(value) AS lo, max(value) AS hi FROM vals WHERE split = 'train' GROUP BY feature),
+binned AS (
+  SELECT v.feature, v.split,
+         CAST(CASE WHEN r.hi > r.lo THEN least(greatest(floor((v.value - r.lo) / ((r.hi - r.lo) / 10)), 0), 9) ELSE 0 END AS INTEGER) AS bin,
+         count(*) AS rows
+  FROM vals v JOIN ranges r USING (feature) GROUP BY ALL
+), grid AS (
+  SELECT k.feature, k.split, g.bin::INTEGER AS bin FROM (SELECT DISTINCT feature, split FROM binned) k CROSS JOIN range(0, 10) AS g(bin)
+), full_grid AS (
+  SELECT grid.feature, grid.split, grid.bin, coalesce(binned.rows, 0) AS rows FROM grid LEFT JOIN binned USING (feature, split, bin)
+), shares AS (
+  SELECT feature, split, bin, sum(rows) OVER (PARTITION BY feature, split) AS total,
+         (rows + 0.5) / (sum(rows) OVER (PARTITION BY feature, split) + 0.5 * 10) AS share FROM full_grid
+), base AS (SELECT feature, bin, share AS base FROM shares WHERE split = 'train')
+SELECT s.feature, s.split, CAST(max(s.total) AS BIGINT) AS rows, sum((s.share - b.base) * ln(s.share / b.base)) AS psi
+FROM shares s JOIN base b USING (feature, bin) WHERE s.split <> 'train' GROUP BY s.feature, s.split"""

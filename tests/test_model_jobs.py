@@ -20,6 +20,7 @@ CASES = [
     ("write_splits", S.WRITE_SPLITS_SQL),
     ("rescore_runs", S.RESCORE_RUNS_SQL),
     ("write_predictions", S.WRITE_PREDICTIONS_SQL),
+    ("feature_drift_by_split", S.FEATURE_DRIFT_BY_SPLIT_SQL),
 ]
 
 
