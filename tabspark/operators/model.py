@@ -161,6 +161,7 @@ def fit_logistic(
     tol: float = 1e-6,
     newton_steps: int = 30,
     newton_max_features: int = 1000,
+    build_model: bool = True,
 ):
     """Fit L2 logistic regression minimising 0.5 * |w|^2 + C * sum(weight_i * logloss_i).
 
@@ -172,7 +173,8 @@ def fit_logistic(
     problem ill-conditioned. Wider models use MLlib's L-BFGS, with regParam =
     1 / (C * sum of weights) since MLlib minimises the weighted mean loss plus
     regParam / 2 * |w|^2. Returns a ``PipelineModel`` (feature assembly and an
-    MLlib logistic model carrying the coefficients) and a ``LinearModel``.
+    MLlib logistic model carrying the coefficients; None when ``build_model`` is
+    off and Newton steps suffice) and a ``LinearModel``.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -187,6 +189,9 @@ def fit_logistic(
         if not stats["neg"] or not stats["pos"]:
             raise InvalidLabelError("training rows hold a single class; logistic regression needs both")
         newton = len(features) <= newton_max_features and newton_steps > 0
+        if newton and not build_model:
+            beta = refine_newton(data, list(features), [0.0] * (len(features) + 1), C, newton_steps)
+            return None, LinearModel(beta[0], dict(zip(features, beta[1:])))
         assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
         lr = LogisticRegression(
             featuresCol="features",

@@ -150,7 +150,7 @@ def _fit(spark: SparkSession, folder: str, mode: str, C_: float = 1.0):
     C.assert_binary_label(train)
     train = M.as_int_label(train)
     weighted = M.attach_weights(train, mode)
-    pipeline, model = M.fit_logistic(weighted, names, C=C_)
+    pipeline, model = M.fit_logistic(weighted, names, C=C_, build_model=False)
     return pipeline, model, names
 
 
