@@ -33,7 +33,8 @@ def _write_json(path: str, doc: dict) -> None:
 
 
 def subscribers(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "subscribers")
+    """The raw subscriber records; cleaning every text column is the heavy step, so small scans are spread."""
+    return read_table(spark, folder, "subscribers", spread=True)
 
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` (a file or a folder of part files)."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read ``<folder>/<name>.parquet`` (a file or a folder of part files).
+
+    With ``spread``, a scan that yields fewer splits than the cluster's default
+    parallelism (a small table in one file and row group) is spread round-robin
+    over that many partitions, so the per-row cleaning after it uses every
+    core. A large table already scans in many splits and is left as it is, so
+    this never adds a shuffle at scale. Worth it where heavy per-row work
+    follows the scan; it loses file order.
+    """
+    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def union_by_name(frames: list[DataFrame], sort_columns: bool = True) -> DataFrame:
