@@ -86,8 +86,8 @@ def score_and_evaluate(spark: SparkSession, folder: str, model_id: int = 1) -> D
     rows = features(spark, folder).where(F.col("split").isin(*LABELLED_SPLITS))
     rows = rows.dropDuplicates(["row_id"])
     scored = rows.where(~model.has_missing()).select(
-        "split", "row_id", M.as_int_label(rows).select("label").columns[0], model.probability().alias("proba")
-    ).withColumn("label", F.col("label").cast("int"))
+        "split", "row_id", F.col("label").cast("int").alias("label"), model.probability().alias("proba")
+    )
     table = E.score_table(scored, ["split"])
     ar = E.areas(table, ["split"])
     counts = scored.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
