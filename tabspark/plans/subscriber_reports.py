@@ -257,3 +257,33 @@ def profile_by_source_file(spark: SparkSession, folder: str) -> DataFrame:
         F.min("ingested_at").alias("first_ingested"),
         F.max("ingested_at").alias("last_ingested"),
     )
+
+
+def churn_rate_by_tenure_band(spark: SparkSession, folder: str, width: int = 12, max_tenure: int = 72) -> DataFrame:
+    """Churn rate in percent per tenure cohort: bands of ``width`` months (0-12, 13-24, ...).
+
+    Tenures below 0 or above ``max_tenure`` months are impossible exports and
+    form an ``invalid`` band; a null tenure is a group of its own. Rate as
+    churn_rate_by_contract: Yes rows over rows with a target.
+    """
+    df = cleaned(spark, folder)
+    t = F.col("tenure")
+    upper = F.greatest(F.ceil(t / width), F.lit(1)) * width
+    band = (
+        F.when(t.isNull(), F.lit(None).cast("string"))
+        .when((t < 0) | (t > max_tenure), F.lit("invalid"))
+        .otherwise(F.concat((upper - width + F.when(upper == width, 0).otherwise(1)).cast("string"), F.lit("-"), upper.cast("string")))
+    )
+    order = F.when(t.isNull(), F.lit(1 << 30)).when((t < 0) | (t > max_tenure), F.lit(1 << 29)).otherwise(upper)
+    return (
+        df.groupBy(band.alias("tenure_band"), order.alias("_o"))
+        .agg(F.count_if(F.col("Churn").isNotNull()).alias("rows_with_target"), F.count_if(F.col("Churn") == "Yes").alias("_pos"))
+        .select(
+            "tenure_band",
+            "rows_with_target",
+            F.when(F.col("rows_with_target") > 0, 100.0 * F.col("_pos") / F.col("rows_with_target")).alias("share"),
+            "_o",
+        )
+        .orderBy("_o")
+        .drop("_o")
+    )

@@ -206,3 +206,17 @@ PROFILE_BY_SOURCE_FILE_SQL = f"""SELECT source_file, CAST(count(*) AS BIGINT) AS
   CAST(sum(coalesce({_PADDED}, 0)) AS BIGINT) AS padded_values,
   min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
 FROM subscribers GROUP BY source_file"""
+
+CHURN_RATE_BY_TENURE_BAND_SQL = f"""WITH {CLEANED_CTE}, banded AS (
+  SELECT CASE WHEN tenure IS NULL THEN NULL
+              WHEN tenure < 0 OR tenure > 72 THEN 'invalid'
+              ELSE CAST(greatest(ceil(tenure / 12), 1) * 12 - CASE WHEN greatest(ceil(tenure / 12), 1) = 1 THEN 12 ELSE 11 END AS BIGINT)
+                   || '-' || CAST(greatest(ceil(tenure / 12), 1) * 12 AS BIGINT) END AS tenure_band,
+         CASE WHEN tenure IS NULL THEN 1073741824 WHEN tenure < 0 OR tenure > 72 THEN 536870912
+              ELSE greatest(ceil(tenure / 12), 1) * 12 END AS o,
+         Churn
+  FROM cleaned
+)
+SELECT tenure_band, CAST(count(Churn) AS BIGINT) AS rows_with_target,
+       CASE WHEN count(Churn) > 0 THEN CAST(100.0 * count_if(Churn = 'Yes') AS DOUBLE) / count(Churn) END AS share
+FROM banded GROUP BY tenure_band, o ORDER BY o"""

@@ -25,6 +25,7 @@ CASES = [
     ("numeric_histogram", S.NUMERIC_HISTOGRAM_SQL, False),
     ("null_drilldown", S.NULL_DRILLDOWN_SQL, True),
     ("profile_by_source_file", S.PROFILE_BY_SOURCE_FILE_SQL, False),
+    ("churn_rate_by_tenure_band", S.CHURN_RATE_BY_TENURE_BAND_SQL, True),
 ]
 
 
