@@ -14,6 +14,7 @@ from tabspark.operators import evaluate as E
 from tabspark.operators import model as M
 from tabspark.session import fresh_dir
 from tabspark.sources import outputs as O
+from tabspark.sources.files import write_text
 from tabspark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -196,16 +197,10 @@ def train_and_save(spark: SparkSession, folder: str, output_root: str | None = N
 
     root = output_root or fresh_dir(spark, "train")
     pipeline.write().overwrite().save(os.path.join(root, "model"))
-    with open_for_write(os.path.join(root, "metrics.json")) as fh:
-        json.dump({f"{s}/{m}": v for s, m, v in rows}, fh, indent=2)
+    write_text(os.path.join(root, "metrics.json"), json.dumps({f"{s}/{m}": v for s, m, v in rows}, indent=2))
     return out
 
 
-def open_for_write(path: str):
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    return open(path, "w")
-
-
 def rescore_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Recomputes each run's probabilities from features and the run's model; counts disagreements.
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.operators import evaluate as E
+from tabspark.sources.files import read_text, write_text
 from tabspark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -224,20 +225,17 @@ def write_evaluation(metrics: DataFrame, t_star: float | None, out_dir: str, job
     for r in metrics.collect():
         doc["test"].setdefault(r["section"], {})[r["metric"]] = r["value"]
     doc["test"]["threshold_star"] = t_star
-    os.makedirs(out_dir, exist_ok=True)
     path = os.path.join(out_dir, "evaluation.json")
-    with open(path, "w") as fh:
-        json.dump(doc, fh, indent=2)
+    write_text(path, json.dumps(doc, indent=2))
     return path
 
 
 def read_threshold_star(path: str, default: float = 0.5) -> float:
     """The tuned threshold from an evaluation document, or ``default`` when it cannot be read."""
     try:
-        with open(path) as fh:
-            t = json.load(fh)["test"]["threshold_star"]
+        t = json.loads(read_text(path))["test"]["threshold_star"]
         return float(t) if t is not None else default
-    except (OSError, KeyError, TypeError, ValueError) as exc:
+    except Exception as exc:
         log.warning("threshold not readable from %s (%s); using %s", path, exc, default)
         return default
 

@@ -20,6 +20,7 @@ from tabspark.operators import clean as C
 from tabspark.operators import profile as P
 from tabspark.session import fresh_dir
 from tabspark.sources import telco
+from tabspark.sources.files import write_text
 from tabspark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -27,9 +28,7 @@ PROFILED = telco.DATA_COLUMNS
 
 
 def _write_json(path: str, doc: dict) -> None:
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w") as fh:
-        json.dump(doc, fh, indent=2, default=str)
+    write_text(path, json.dumps(doc, indent=2, default=str))
 
 
 def subscribers(spark: SparkSession, folder: str) -> DataFrame:

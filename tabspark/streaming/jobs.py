@@ -54,8 +54,11 @@ def read_epochs(spark: SparkSession, output: str, schema: str) -> DataFrame:
 
 
 def read_latest_snapshot(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """The newest complete result written by a running-aggregate job."""
-    epochs = sorted(d for d in os.listdir(output) if d.startswith("epoch="))
+    """The newest complete result written by a running-aggregate job (listed through Hadoop, any file system)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(output)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    epochs = sorted(st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith("epoch="))
     return spark.read.schema(schema).parquet(os.path.join(output, epochs[-1]))
 
 
