@@ -27,6 +27,12 @@ def features(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feature_rows")
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Each row_id once. Rows sharing a row_id are exact copies, so a whole-row distinct (a hash
+    aggregate on the columns) gives the same rows as keeping one per row_id, without sorting."""
+    return df.dropDuplicates()
+
+
 def models(spark: SparkSession, folder: str) -> dict[int, M.LinearModel]:
     return M.load_models(read_table(spark, folder, "model_weights"))
 
@@ -85,7 +91,7 @@ def score_and_evaluate(spark: SparkSession, folder: str, model_id: int = 1) -> D
     """Scores labelled feature rows with one model, then ROC AUC and average precision per split."""
     model = models(spark, folder)[model_id]
     rows = features(spark, folder).where(F.col("split").isin(*LABELLED_SPLITS))
-    rows = rows.dropDuplicates(["row_id"])
+    rows = rows.transform(distinct_rows)
     scored = rows.where(~model.has_missing()).select(
         "split", "row_id", F.col("label").cast("int").alias("label"), model.probability().alias("proba")
     )
@@ -137,7 +143,7 @@ def write_splits(spark: SparkSession, folder: str, output_root: str | None = Non
 
 def training_rows(spark: SparkSession, folder: str, split: str = "train") -> tuple[DataFrame, list[str]]:
     """Rows of a split with each row_id once and no null or NaN feature."""
-    df = features(spark, folder).where(F.col("split") == split).dropDuplicates(["row_id"])
+    df = features(spark, folder).where(F.col("split") == split).transform(distinct_rows)
     names = M.feature_names(df)
     return df.where(M.complete_rows(df, names)), names
 
@@ -169,7 +175,7 @@ def train_unweighted_logistic(spark: SparkSession, folder: str, C_: float = 1.0)
 
 def train_and_save(spark: SparkSession, folder: str, output_root: str | None = None, C_: float = 1.0) -> DataFrame:
     """Training job: validate labels, fit balanced logistic regression, measure val and test, save model and metrics."""
-    labelled = features(spark, folder).where(F.col("split").isin(*LABELLED_SPLITS)).dropDuplicates(["row_id"])
+    labelled = features(spark, folder).where(F.col("split").isin(*LABELLED_SPLITS)).transform(distinct_rows)
     names = M.feature_names(labelled)
     C.assert_binary_label(labelled)
     complete = M.complete_rows(labelled, names)
@@ -210,7 +216,7 @@ def rescore_runs(spark: SparkSession, folder: str) -> DataFrame:
     scored = read_table(spark, folder, "scored_rows").where(F.col("proba").isNotNull())
     pairs = E.first_copies(scored).select("run_id", "row_id", "proba")
     run_models = read_table(spark, folder, "scoring_runs").select("run_id", "model_id")
-    feats = features(spark, folder).dropDuplicates(["row_id"])
+    feats = features(spark, folder).transform(distinct_rows)
     ms = models(spark, folder)
     expected = None
     missing = None
