@@ -9,9 +9,11 @@ similarity of exactly 0.8 the chance that a pair shares none is 2 in 100,000.
 Pairs found this way are confirmed on the full shingle sets.
 
 Large groups never expand into all their pairs. Documents with the same set are
-one node. In every bucket all members are first compared with a few leaders;
-only members that this leaves in different components are compared with each
-other afterwards. That loses no link that could join two components.
+one node. In every bucket all members are first compared with a few leaders.
+Where a bucket still spans several components, its members go on only if they
+share one of their rarest shingles: two sets of the wanted similarity can't
+differ in all of them, while heavily edited copies do. No link that could join
+two components is lost.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ MOST_DIFFERENT = 22
 #: A bucket's leaders are its least members after flipping these bits of the node number.
 LEADERS = (0, 0x5555555555555555, 0x3333333333333333, 0x0F0F0F0F0F0F0F0F)
 
+#: Shingle counts are kept in so many hashed cells; they only decide which shingles are taken for rare.
+COUNT_CELLS = 1 << 18
+
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 2**63, CHUNKS * SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = (np.arange(SYMBOLS) * BITS).astype(np.uint64)
@@ -50,19 +55,23 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(symbols << _SHIFTS, axis=1)
 
 
+def _each_set(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Row number and shingle set of every text in the batch's second column."""
+    for first, words, bounds in hashed_words(batch.column(1)):
+        for i in range(len(bounds) - 1):
+            yield first + i, hashed_shingles(words[bounds[i] : bounds[i + 1]], width)
+
+
 def _sign(width: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
             sizes, sets, chunks = np.zeros(n, dtype=np.int64), np.zeros((n, 2), dtype=np.uint64), np.zeros((n, CHUNKS), dtype=np.uint64)
-            for first, words, bounds in hashed_words(batch.column(1)):
-                for i in range(len(bounds) - 1):
-                    shingles = hashed_shingles(words[bounds[i] : bounds[i + 1]], width)
-                    if len(shingles):
-                        k = first + i
-                        sizes[k] = len(shingles)
-                        sets[k] = shingles.sum(), np.bitwise_xor.reduce(mix(shingles))
-                        chunks[k] = _signature(shingles)
+            for i, shingles in _each_set(batch, width):
+                if len(shingles):
+                    sizes[i] = len(shingles)
+                    sets[i] = shingles.sum(), np.bitwise_xor.reduce(mix(shingles))
+                    chunks[i] = _signature(shingles)
             columns = [batch.column(0), pa.array(sizes), *(pa.array(c.view(np.int64)) for c in np.ascontiguousarray(np.hstack([sets, chunks]).T))]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "set1", "set2", *_SIGNATURE])
 
@@ -102,6 +111,53 @@ def _similar(width: int, percent: int):
     return similar
 
 
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNT_CELLS)).astype(np.int64)
+
+
+def _count(width: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNT_CELLS, dtype=np.int64)
+        for batch in batches:
+            for _, shingles in _each_set(batch, width):
+                np.add.at(counts, _cells(shingles), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["cell", "n"])
+
+    return count
+
+
+def _rarest(width: int, percent: int, counts):
+    """The shingles of each set of which a similar set must have at least one, by one order of all shingles."""
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = [], []
+            for i, shingles in _each_set(batch, width):
+                wanted = len(shingles) - -(-len(shingles) * percent // 100) + 1
+                found.append(shingles[np.lexsort((shingles, counts.value[_cells(shingles)]))[:wanted]])
+                rows.append(np.full(len(found[-1]), i))
+            if rows:
+                taken = pa.array(np.concatenate(rows))
+                shingle = pa.array(np.concatenate(found).view(np.int64))
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).take(taken) for c in (0, 2, 3)), shingle], names=["node", "component", "outside", "shingle"])
+
+    return rarest
+
+
+def _pairs_across(unsettled: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of nodes of different components, one of them outside its bucket's main one, that share a rare shingle."""
+    counted = unsettled.select("node", "text").mapInArrow(_count(width), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    counts = np.zeros(COUNT_CELLS, dtype=np.int64)
+    for row in counted.collect():
+        counts[row.cell] = row.n
+    counts = unsettled.sparkSession.sparkContext.broadcast(counts)
+    rare = saved(unsettled.mapInArrow(_rarest(width, percent, counts), "node long, component long, outside boolean, shingle long"))
+    outside = rare.where("outside").select("shingle", F.col("node").alias("other"), F.col("component").alias("other_component"))
+    across = rare.join(outside, "shingle").where("component <> other_component")
+    return across.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose shingle sets are similar enough."""
     left, right = nodes.withColumnRenamed("node", "a").alias("l"), nodes.withColumnRenamed("node", "b").alias("r")
@@ -144,9 +200,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rest = saved(rest.join(reached, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")))
     shares = rest.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = shares.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    outside = rest.join(main, "key").where("component <> main").select("key", F.col("node").alias("other"), F.col("component").alias("other_component"), "main")
-    across = rest.join(outside, "key").where("component <> other_component and (component = main or node < other)")
-    more_pairs = across.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    unsettled = rest.join(main, "key").groupBy("node", "component").agg(F.max(F.col("component") != F.col("main")).alias("outside"))
+    unsettled = saved(texts.join(unsettled, "node").select("node", "text", "component", "outside"))
+    more_pairs = _pairs_across(unsettled, width, percent)
     more = _confirmed(more_pairs, nodes.drop("set1", "set2"), texts, width, percent)
     joined = more.join(reached.toDF("a", "component_a"), "a", "left").join(reached.toDF("b", "component_b"), "b", "left")
     joined = saved(joined.select(F.coalesce("component_a", "a").alias("a"), F.coalesce("component_b", "b").alias("b")))
@@ -165,3 +221,14 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table on pairs of words, with one kept document per group."""
     groups = near_duplicates(read_table(spark, folder, "documents"), width=2, percent=80)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near duplicates, the one with the least id, with its columns unchanged.
+
+    Documents without an id or without words are in no group and all stay, and
+    so do all rows of a kept id that occurs more than once.
+    """
+    groups = near_duplicates(docs, id_col, text_col, width, percent)
+    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
+    return docs.join(dropped, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
