@@ -39,8 +39,36 @@ def _vocabulary(ranks: bytes) -> tuple[tiktoken.Encoding, list[bytes]]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=by_token, special_tokens={}), by_id
 
 
-def _encode(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    return encoding.encode_to_numpy(text, disallowed_special=()) if text else np.zeros(0, dtype=np.uint32)
+class _Encoder:
+    """Encodes texts; the ids of words met before come from a bounded memory.
+
+    A word here is white space with what follows it, up to the next white space:
+    a pre-token never goes on across such a border. That holds for the four
+    common characters of white space, so a text with others is encoded at once.
+    """
+
+    _WORDS = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
+    _OTHER_SPACE = re.compile(r"[^\S \t\r\n]")
+    _MOST_KNOWN, _LONGEST_KNOWN = 200_000, 30
+
+    def __init__(self, encoding: tiktoken.Encoding) -> None:
+        self.encoding, self.known = encoding, {}
+
+    def _plain(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, disallowed_special=())
+
+    def encode(self, text: str | None) -> np.ndarray:
+        known, parts = self.known, []
+        for word in self._WORDS.findall(text or ""):
+            ids = known.get(word)
+            if ids is None:
+                if self._OTHER_SPACE.search(word):
+                    return self._plain(text)
+                ids = self._plain(word).tobytes()
+                if len(known) < self._MOST_KNOWN and len(word) <= self._LONGEST_KNOWN:
+                    known[word] = ids
+            parts.append(ids)
+        return np.frombuffer(b"".join(parts), dtype=np.uint32)
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -49,6 +77,12 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
 
 
+def _in_parts(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+    """The same rows in smaller arrays, so that what is made of them stays small."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))
+
+
 def _resync(overlap: str) -> int | None:
     """Where both chunks that share this text have the same pre-token boundary."""
     found = _RESYNC.search(overlap)
@@ -65,13 +99,13 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding, _ = _vocabulary(ranks.value)
-            for texts in batches:
-                yield _lists([_encode(encoding, t.as_py()) for t in texts])
+            encoder = _Encoder(_vocabulary(ranks.value)[0])
+            for texts in _in_parts(batches):
+                yield _lists([encoder.encode(t.as_py()) for t in texts])
 
         @F.arrow_udf("struct<tokens:array<int>,text:string,open:boolean>")
         def encode_chunk(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            encoding, _ = _vocabulary(ranks.value)
+            encoder = _Encoder(_vocabulary(ranks.value)[0])
             for chunks in batches:
                 rows = []
                 for text, first, last in zip(*(c.to_pylist() for c in chunks), strict=True):
@@ -80,12 +114,12 @@ class Tokenizer:
                     end = len(text) if last else chunk_chars + (after or 0)
                     whole = begin is not None and (last or after is not None)
                     piece = text[begin or 0 : end]
-                    rows.append({"tokens": _encode(encoding, piece) if whole else None, "text": None if whole else piece, "open": not last and after is None})
+                    rows.append({"tokens": encoder.encode(piece) if whole else None, "text": None if whole else piece, "open": not last and after is None})
                 yield pa.array(rows, type=pa.struct([("tokens", pa.list_(pa.int32())), ("text", pa.string()), ("open", pa.bool_())]))
 
         @F.arrow_udf("array<int>")
         def join_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding, _ = _vocabulary(ranks.value)
+            encoder = _Encoder(_vocabulary(ranks.value)[0])
             for texts in batches:
                 rows = []
                 for chunks in texts:
@@ -99,7 +133,7 @@ class Tokenizer:
                         else:
                             waiting += chunk["text"]
                             if not chunk["open"]:
-                                parts.append(_encode(encoding, waiting))
+                                parts.append(encoder.encode(waiting))
                                 waiting = ""
                     rows.append(np.concatenate(parts))
                 yield _lists(rows)
@@ -107,8 +141,8 @@ class Tokenizer:
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             _, by_id = _vocabulary(ranks.value)
-            for rows in batches:
-                yield pa.array([None if r is None else b"".join(map(by_id.__getitem__, r)) for r in rows.to_pylist()], type=pa.binary())
+            for rows in _in_parts(batches):
+                yield pa.array([b"".join(map(by_id.__getitem__, r.values.to_pylist())) if r.is_valid else None for r in rows], type=pa.binary())
 
         self._encode, self._encode_chunk, self._join_chunks, self._decode = encode, encode_chunk, join_chunks, decode
 
