@@ -104,16 +104,18 @@ def target_rate_stream(stream: DataFrame, column: str, output: str, checkpoint:
 
 
 def run_confusion_stream(
-    stream: DataFrame, runs: DataFrame, output: str, checkpoint: str, lateness: str = "4 days", **kw
+    stream: DataFrame, runs: DataFrame, output: str, checkpoint: str, **kw
 ) -> StreamingQuery:
     """Confusion cells per run at the run's threshold, each (run_id, row_id) counted once.
 
-    Copies of a pair are dropped within a watermark on ``scored_at`` of
-    ``lateness`` (longer than copies can lag), so the dedup state stays bounded.
+    The first copy of a pair to arrive counts, and later ones are dropped
+    however late they come: the pairs seen are kept for good, so no row is lost.
+    For long streams keep that state on disk, with Spark's RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``).
     The static run table is joined to the stream for thresholds.
     """
     usable = stream.where(F.col("proba").isNotNull() & F.col("label").isNotNull())
-    once = usable.withWatermark("scored_at", lateness).dropDuplicatesWithinWatermark(["run_id", "row_id"])
+    once = usable.dropDuplicates(["run_id", "row_id"])
     t = runs.select("run_id", F.col("threshold").alias("_t"))
     joined = once.join(t, on="run_id", how="left")
     pred = (F.col("proba") >= F.coalesce(F.col("_t"), F.lit(0.5))).cast("int")
