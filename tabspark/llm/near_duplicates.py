@@ -132,15 +132,18 @@ def _rarest(width: int, percent: int, counts):
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [], []
+            rows, found, left = [], [], []
             for i, shingles in _each_set(batch, width):
                 wanted = len(shingles) - -(-len(shingles) * percent // 100) + 1
                 found.append(shingles[np.lexsort((shingles, counts.value[_cells(shingles)]))[:wanted]])
                 rows.append(np.full(len(found[-1]), i))
+                left.append(len(shingles) - np.arange(len(found[-1])))
             if rows:
                 taken = pa.array(np.concatenate(rows))
                 shingle = pa.array(np.concatenate(found).view(np.int64))
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).take(taken) for c in (0, 2, 3)), shingle], names=["node", "component", "outside", "shingle"])
+                size = pa.array(np.concatenate([np.full(len(n), n.max(initial=0)) for n in left]))
+                columns = [*(batch.column(c).take(taken) for c in (0, 2, 3)), shingle, pa.array(np.concatenate(left)), size]
+                yield pa.RecordBatch.from_arrays(columns, names=["node", "component", "outside", "shingle", "left", "size"])
 
     return rarest
 
@@ -152,9 +155,11 @@ def _pairs_across(unsettled: DataFrame, width: int, percent: int) -> DataFrame:
     for row in counted.collect():
         counts[row.cell] = row.n
     counts = unsettled.sparkSession.sparkContext.broadcast(counts)
-    rare = saved(unsettled.mapInArrow(_rarest(width, percent, counts), "node long, component long, outside boolean, shingle long"))
-    outside = rare.where("outside").select("shingle", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    across = rare.join(outside, "shingle").where("component <> other_component")
+    rare = saved(unsettled.mapInArrow(_rarest(width, percent, counts), "node long, component long, outside boolean, shingle long, left long, size long"))
+    outside = rare.where("outside").select("shingle", F.col("node").alias("other"), F.col("component").alias("other_component"), F.col("left").alias("other_left"), F.col("size").alias("other_size"))
+    # From the first shingle that two sets share in this order on, enough must be left of both for the wanted overlap.
+    enough = F.least("left", "other_left") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
+    across = rare.join(outside, "shingle").where((F.col("component") != F.col("other_component")) & enough)
     return across.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
