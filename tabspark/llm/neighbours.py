@@ -26,7 +26,7 @@ DEGREE = 24
 GROUP, TABLES = 48, 4
 STEPS = 4
 #: Nearest vectors that each round of a search follows, rounds, and how many of those found are ranked exactly.
-BEAM, ROUNDS, RANKED = 20, 3, 60
+BEAM, ROUNDS, RANKED = 40, 4, 120
 
 _EDGES = T.ArrayType(T.StructType().add("node", T.LongType()).add("other", T.LongType()).add("score", T.FloatType()))
 
