@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,45 +31,17 @@ _RESYNC = re.compile(r"(?<=\S)[ \t\r\n]")
 
 
 @functools.lru_cache(maxsize=2)
-def _vocabulary(ranks: bytes) -> tuple[tiktoken.Encoding, list[bytes]]:
+def _vocabulary(ranks: bytes) -> tuple[tiktoken.Encoding, pa.Array]:
     """The encoder of a rank file's content and the bytes of every id."""
     by_token = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
     by_id = [b""] * (max(by_token.values()) + 1)
     for token, rank in by_token.items():
         by_id[rank] = token
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=by_token, special_tokens={}), by_id
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=by_token, special_tokens={}), pa.array(by_id, pa.binary())
 
 
-class _Encoder:
-    """Encodes texts; the ids of words met before come from a bounded memory.
-
-    A word here is white space with what follows it, up to the next white space:
-    a pre-token never goes on across such a border. That holds for the four
-    common characters of white space, so a text with others is encoded at once.
-    """
-
-    _WORDS = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
-    _OTHER_SPACE = re.compile(r"[^\S \t\r\n]")
-    _MOST_KNOWN, _LONGEST_KNOWN = 200_000, 30
-
-    def __init__(self, encoding: tiktoken.Encoding) -> None:
-        self.encoding, self.known = encoding, {}
-
-    def _plain(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, disallowed_special=())
-
-    def encode(self, text: str | None) -> np.ndarray:
-        known, parts = self.known, []
-        for word in self._WORDS.findall(text or ""):
-            ids = known.get(word)
-            if ids is None:
-                if self._OTHER_SPACE.search(word):
-                    return self._plain(text)
-                ids = self._plain(word).tobytes()
-                if len(known) < self._MOST_KNOWN and len(word) <= self._LONGEST_KNOWN:
-                    known[word] = ids
-            parts.append(ids)
-        return np.frombuffer(b"".join(parts), dtype=np.uint32)
+def _encode_text(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
+    return encoding.encode_to_numpy(text or "", disallowed_special=())
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -99,13 +72,13 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(_vocabulary(ranks.value)[0])
+            encoding, _ = _vocabulary(ranks.value)
             for texts in _in_parts(batches):
-                yield _lists([encoder.encode(t.as_py()) for t in texts])
+                yield _lists([_encode_text(encoding, t.as_py()) for t in texts])
 
         @F.arrow_udf("struct<tokens:array<int>,text:string,open:boolean>")
         def encode_chunk(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            encoder = _Encoder(_vocabulary(ranks.value)[0])
+            encoding, _ = _vocabulary(ranks.value)
             for chunks in batches:
                 rows = []
                 for text, first, last in zip(*(c.to_pylist() for c in chunks), strict=True):
@@ -114,12 +87,12 @@ class Tokenizer:
                     end = len(text) if last else chunk_chars + (after or 0)
                     whole = begin is not None and (last or after is not None)
                     piece = text[begin or 0 : end]
-                    rows.append({"tokens": encoder.encode(piece) if whole else None, "text": None if whole else piece, "open": not last and after is None})
+                    rows.append({"tokens": _encode_text(encoding, piece) if whole else None, "text": None if whole else piece, "open": not last and after is None})
                 yield pa.array(rows, type=pa.struct([("tokens", pa.list_(pa.int32())), ("text", pa.string()), ("open", pa.bool_())]))
 
         @F.arrow_udf("array<int>")
         def join_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(_vocabulary(ranks.value)[0])
+            encoding, _ = _vocabulary(ranks.value)
             for texts in batches:
                 rows = []
                 for chunks in texts:
@@ -133,7 +106,7 @@ class Tokenizer:
                         else:
                             waiting += chunk["text"]
                             if not chunk["open"]:
-                                parts.append(encoder.encode(waiting))
+                                parts.append(_encode_text(encoding, waiting))
                                 waiting = ""
                     rows.append(np.concatenate(parts))
                 yield _lists(rows)
@@ -142,7 +115,8 @@ class Tokenizer:
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             _, by_id = _vocabulary(ranks.value)
             for rows in _in_parts(batches):
-                yield pa.array([b"".join(map(by_id.__getitem__, r.values.to_pylist())) if r.is_valid else None for r in rows], type=pa.binary())
+                pieces = pa.ListArray.from_arrays(rows.offsets, by_id.take(rows.values))
+                yield pc.if_else(rows.is_valid(), pc.binary_join(pieces, b""), pa.scalar(None, pa.binary()))
 
         self._encode, self._encode_chunk, self._join_chunks, self._decode = encode, encode_chunk, join_chunks, decode
 
