@@ -14,6 +14,7 @@ medians) and the score table behind ROC and precision-recall curves.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -119,82 +120,41 @@ def ordered_scan(
     return joined.select(*out)
 
 
-def exact_quantiles(long_df: DataFrame, by: str, value: str, probs: Sequence[float]) -> DataFrame:
-    """Exact quantiles with linear interpolation (position p * (n - 1)), per group.
+def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list | None]:
+    """Exact quantiles per column, interpolated at position p * (n - 1); None for a column without values.
 
-    ``long_df`` holds one row per observation: a group column ``by`` and a
-    numeric ``value`` (nulls and NaN ignored). Distinct values are counted
-    first, so heavily repeated values cost one row each, then order statistics
-    are located with ``ordered_scan`` rather than holding a group's values in
-    one buffer. Returns ``by, n, q_0, q_1, ...`` (one column per probability);
-    quantiles are null for a group without values.
+    Null and NaN are ignored. Distinct values are counted first, so a heavily
+    repeated value costs one row, then order statistics are located with
+    ``ordered_scan`` rather than holding a column's values in one buffer. Each
+    column's count and range are literals in that scan.
     """
-    v = F.col(value).cast("double")
-    counts = (
-        long_df.where(F.nanvl(v, F.lit(None).cast("double")).isNotNull())
-        .groupBy(F.col(by).alias(by), v.alias("value"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    stats = counts.groupBy(by).agg(
-        F.sum("cnt").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
-    )
-    ranks = []
-    for p in probs:
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        ranks += [F.floor(pos).cast("long"), F.ceil(pos).cast("long")]
-    stats = stats.withColumn("_ranks", F.array(*ranks))
-    with_stats = counts.join(stats, on=by)
+    if not columns:
+        return {}
+    vals = F.array(*[F.struct(F.lit(i).alias("column"), F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")).alias("value")) for i, c in enumerate(columns)])
+    counts = df.select(F.inline(vals)).where("value is not null").groupBy("column", "value").agg(F.count("*").alias("cnt"))
+    stats = {r["column"]: r for r in counts.groupBy("column").agg(F.sum("cnt").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
+    if not stats:
+        return dict.fromkeys(columns)
+
+    wanted = {i: [p * (r["n"] - 1) for p in probs] for i, r in stats.items()}
+    ranks = {i: sorted({f(at) for at in places for f in (math.floor, math.ceil)}) for i, places in wanted.items()}
+    of_column = F.create_map(*[
+        x for i, r in stats.items()
+        for x in (F.lit(i), F.struct(F.lit(r["lo"]).alias("lo"), F.lit(r["hi"]).alias("hi"), F.array(*[F.lit(k).cast("long") for k in ranks[i]]).alias("ranks")))
+    ])[F.col("column")]
     scanned = ordered_scan(
-        with_stats,
-        by=[by],
+        counts.withColumn("_of", of_column),
+        by=["column"],
         order="value",
-        bucket=value_bucket(F.col("value"), F.col("lo"), F.col("hi")),
+        bucket=value_bucket(F.col("value"), F.col("_of.lo"), F.col("_of.hi")),
         sums=["cnt"],
     )
-    # Keep only rows whose rank range [cum - cnt, cum - 1] holds a wanted rank.
-    hit = scanned.where(
-        F.exists("_ranks", lambda k: (k >= F.col("cum_cnt") - F.col("cnt")) & (k <= F.col("cum_cnt") - 1))
-    ).select(by, "n", "value", (F.col("cum_cnt") - F.col("cnt")).alias("r_lo"), (F.col("cum_cnt") - 1).alias("r_hi"))
-    picks = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        k0, k1 = F.floor(pos).cast("long"), F.ceil(pos).cast("long")
-        v0 = F.max(F.when((F.col("r_lo") <= k0) & (k0 <= F.col("r_hi")), F.col("value")))
-        v1 = F.max(F.when((F.col("r_lo") <= k1) & (k1 <= F.col("r_hi")), F.col("value")))
-        frac = pos - F.floor(pos)
-        picks.append((v0 + (v1 - v0) * F.first(frac)).alias(f"q_{i}"))
-    located = hit.groupBy(by).agg(*picks)
-    return stats.select(by, "n").join(located, on=by, how="left")
-
-
-SMALL_DISTINCT = 1_000_000
-
-
-def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], small_distinct: int = SMALL_DISTINCT) -> dict[str, list | None]:
-    """Exact interpolated quantiles per column (NaN and null ignored); None for a column without values.
-
-    One pass of HLL sketches estimates each column's distinct values. Columns
-    with at most ``small_distinct`` use Spark's exact ``percentile``, whose
-    buffer holds one entry per distinct value and is therefore bounded; the
-    rest go through ``exact_quantiles``, which never holds a column in one task.
-    """
-    if not columns:
-        return {}
-    vals = {c: F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")) for c in columns}
-    est = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(vals[c].cast("string"), 12)).alias(f"_d{i}") for i, c in enumerate(columns)]).first()
-    # The sketch is within a few percent; the margin keeps the buffer bound safe.
-    small = [c for i, c in enumerate(columns) if est[f"_d{i}"] * 1.1 <= small_distinct]
-    large = [c for c in columns if c not in small]
-    out: dict[str, list | None] = {}
-    if small:
-        arr = F.array(*[F.lit(float(p)) for p in probs])
-        r = df.agg(*[F.percentile(vals[c], arr).alias(f"_q{i}") for i, c in enumerate(small)]).first()
-        for i, c in enumerate(small):
-            out[c] = list(r[f"_q{i}"]) if r[f"_q{i}"] is not None else None
-    if large:
-        long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), vals[c].alias("value")) for c in large]))).select("col.column", "col.value")
-        for row in exact_quantiles(long, "column", "value", probs).collect():
-            out[row["column"]] = [row[f"q_{i}"] for i in range(len(probs))] if row["q_0"] is not None else None
-        for c in large:
-            out.setdefault(c, None)
-    return out
+    # A value with the ranks [cum - cnt, cum - 1] answers the wanted ranks among them.
+    hits = F.filter("_of.ranks", lambda k: (k >= F.col("cum_cnt") - F.col("cnt")) & (k < F.col("cum_cnt")))
+    at_rank = {(r["column"], r["rank"]): r["value"] for r in scanned.select("column", "value", F.explode(hits).alias("rank")).collect()}
+
+    def between(i: int, at: float) -> float:
+        low, high = at_rank[i, math.floor(at)], at_rank[i, math.ceil(at)]
+        return low if low == high else low + (high - low) * (at - math.floor(at))
+
+    return {c: [between(i, at) for at in wanted[i]] if i in wanted else None for i, c in enumerate(columns)}

@@ -30,15 +30,6 @@ def _start(frame: DataFrame, write_batch, checkpoint: str, mode: str = "append",
     return w.start()
 
 
-def _epoch_writer(output: str, fmt: str = "parquet"):
-    """Writes each epoch's rows to ``output/epoch=<id>``, replacing it if the epoch is replayed."""
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(os.path.join(output, f"epoch={epoch}"))
-
-    return write
-
-
 def _snapshot_writer(output: str):
     """Writes the complete running result of each epoch as the newest snapshot."""
 

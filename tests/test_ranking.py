@@ -24,26 +24,24 @@ def test_ordered_scan_matches_plain_window(spark):
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
 
 
-def test_bucketed_and_buffered_quantiles_agree(spark):
-    rows = [(float(i % 97) * 1.5, float(i) ** 1.3 if i % 11 else None) for i in range(4000)]
-    df = spark.createDataFrame(rows, "a double, b double")
-    probs = [0.25, 0.5, 0.75]
-    fast = RK.column_quantiles(df, ["a", "b"], probs)
-    slow = RK.column_quantiles(df, ["a", "b"], probs, small_distinct=0)
-    for c in ("a", "b"):
-        assert fast[c] == pytest.approx(slow[c], rel=1e-12)
+def test_quantiles_match_percentile(spark):
+    rows = [(float(i % 97) * 1.5, float(i) ** 1.3 if i % 11 else None, float("nan"), 7.0) for i in range(4000)]
+    df = spark.createDataFrame(rows, "a double, b double, none double, same double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = RK.column_quantiles(df, df.columns, probs)
+    for c in ("a", "b", "same"):
+        assert got[c] == pytest.approx(df.select(F.percentile(c, F.array(*map(F.lit, probs)))).first()[0], rel=1e-12)
+    assert got["none"] is None
+    assert RK.column_quantiles(df.limit(0), ["a"], probs) == {"a": None}
 
 
 def test_known_quartiles(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
-    for small in (RK.SMALL_DISTINCT, 0):
-        assert RK.column_quantiles(df, ["x"], [0.25, 0.5, 0.75], small_distinct=small)["x"] == pytest.approx([1.75, 2.5, 4.75])
+    assert RK.column_quantiles(df, ["x"], [0.25, 0.5, 0.75])["x"] == pytest.approx([1.75, 2.5, 4.75])
 
 
-def test_bucketed_split_ranks_match_small_path(spark, monkeypatch):
-    rows = [(i % 311, 1 if i % 4 == 0 else 0) for i in range(4000)]
-    df = spark.createDataFrame(rows, "k long, label int")
-    fast = SP.stratified_split(df).groupBy("split", "label").count().collect()
-    monkeypatch.setattr(SP, "SMALL_GROUP", 0)
-    slow = SP.stratified_split(df).groupBy("split", "label").count().collect()
-    assert sorted(map(tuple, fast)) == sorted(map(tuple, slow))
+def test_split_ranks_match_plain_window(spark):
+    df = spark.range(4000).select(F.xxhash64("id").alias("h"), (F.col("id") % 4 == 0).cast("int").alias("label"))
+    got = SP._rank(df, F.col("label"), "h").select("h", "_rank").collect()
+    want = df.select("h", F.row_number().over(Window.partitionBy("label").orderBy("h"))).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
