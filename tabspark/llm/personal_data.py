@@ -2,7 +2,9 @@
 
 Card and bank account numbers, telephone and social security numbers, dates,
 e-mail and IP addresses are found by pattern and checked (Luhn and mod-97 check
-digits, calendar, ranges). A keyed Feistel network then permutes the values of
+digits, calendar, ranges). Where the longest match fails its check, as a card
+number with its security code does, shorter values and other kinds are tried in
+its place. A keyed Feistel network then permutes the values of
 each format among themselves. Equal values get equal pseudonyms in every
 document, different values different ones, and a pseudonym is valid in turn.
 """
@@ -31,6 +33,9 @@ _PATTERNS = {
     "phone": r"(?<![\w.@+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}" + _END + r"|(?<![\w.@+-])\+\d{1,3}(?:[ .-]?\d){7,12}" + _END,
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
+_EACH = {kind: re.compile(pattern) for kind, pattern in _PATTERNS.items()}
+#: A card number of the usual length, also straight after other numbers.
+_USUAL_CARD = re.compile(r"(?<![^\W_])\d(?:[ -]?\d){15}(?![^\W_])")
 _MAYBE = re.compile(r"[@\d]")
 KINDS = tuple(_PATTERNS)
 
@@ -125,20 +130,56 @@ def _pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return _refill(text, _permute_text(plain, key))
 
 
+def _usual_card(text: str, start: int, end: int) -> re.Match | None:
+    """The first valid card number of 16 digits that starts within a stretch of text."""
+    while (card := _USUAL_CARD.search(text, start, end + 32)) and card.start() < end:
+        plain = re.sub(r"\D", "", card[0])
+        if _luhn_digit(plain[:-1]) == plain[-1] and len(set(plain)) > 1:
+            return card
+        start = card.start() + 1
+    return None
+
+
+def _checked(match: re.Match, key: bytes) -> tuple[str, int, int, str] | None:
+    """Kind, start, end and pseudonym of the first value in a match that passes its check.
+
+    The match may hold more than the value, such as an expiry date or a security
+    code beside a card number. Valid card numbers of 16 digits therefore come
+    before longer or overlapping ones, then each kind with its longest value first.
+    """
+    text, start, first = match.string, match.start(), match.lastgroup
+    card = _usual_card(text, start, match.end()) if first == "card" else None
+    limit = card.start() if card else len(text)
+    for kind in (first, *(k for k in KINDS if k != first)):
+        longest = _EACH[kind].match(text, start) if limit > start else None
+        if not longest:
+            continue
+        for end in range(longest.end(), start, -1):
+            if end <= limit and (end == longest.end() or text[end] in " -" and _EACH[kind].fullmatch(text, start, end)):
+                new = _pseudonym(kind, text[start:end], key)
+                if new is not None:
+                    return kind, start, end, new
+    card = card or (_usual_card(text, start, match.end()) if first == "iban" else None)
+    return ("card", *card.span(), _pseudonym("card", card[0], key)) if card else None
+
+
 def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, dict[str, int]]:
     """The text with pseudonyms for its personal data, and how many values of each kind were replaced."""
     counts: dict[str, int] = {}
     if not text or not _MAYBE.search(text):
         return text, counts
-
-    def replace(match: re.Match) -> str:
-        new = _pseudonym(match.lastgroup, match[0], key)
-        if new is None:
-            return match[0]
-        counts[match.lastgroup] = counts.get(match.lastgroup, 0) + 1
-        return new
-
-    return _ANY.sub(replace, text), counts
+    parts, done, at = [], 0, 0
+    while match := _ANY.search(text, at):
+        found = _checked(match, key)
+        if found:
+            kind, start, end, new = found
+            parts += text[done:start], new
+            done = at = end
+            counts[kind] = counts.get(kind, 0) + 1
+        else:
+            # Another number may start within a row of numbers that is no card.
+            at = match.start() + 1 if match.lastgroup == "card" else match.end()
+    return "".join([*parts, text[done:]]), counts
 
 
 def pseudonymised(text: Column, key: str) -> Column:

@@ -50,6 +50,18 @@ def test_invalid_values_and_other_text_stay():
         assert pseudonymise(text, KEY) == (text, {})
 
 
+def test_values_beside_other_numbers_are_found():
+    # Made-up values: cards with expiry dates, security codes and other numbers around them.
+    for card in ("4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005"):
+        new = pseudonymise(card, KEY)[0]
+        for text in ("{} 12/27", "{} 12 27", "{} 123", "{} 737", "12/27 {}", "{}-123", "AB12 {}", "{} 12/27 123"):
+            if len(re.sub(r"\D", "", card)) == 16 or text in ("{} 12/27", "{} 123"):
+                assert pseudonymise(text.format(card), KEY) == (text.format(new), {"card": 1}), (text, card)
+    two = pseudonymise("555 123 4567 4111 1111 1111 1111", KEY)
+    assert two[1] == {"phone": 1, "card": 1} and two[0].endswith(pseudonymise("4111 1111 1111 1111", KEY)[0])
+    assert pseudonymise("BE68 5390 0754 7034 PAID", KEY) == (pseudonymise("BE68 5390 0754 7034", KEY)[0] + " PAID", {"iban": 1})
+
+
 def test_rows_and_columns_stay(spark):
     rows = [(1, "call +1 (583) 555-8469", 22, "a"), (1, "call +1 (583) 555-8469", 22, "a"), (None, None, None, None), (2, "", 0, "b"), (3, "x " * 50000, 100000, "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, email string")
