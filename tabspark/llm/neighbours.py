@@ -2,9 +2,11 @@
 
 Every vector starts with neighbours from a few groups of vectors on the same
 side of random planes. Each NN-descent step then compares the neighbours of
-every vector with each other, for a neighbour's neighbour is often a neighbour.
-A search starts from a query's own place in the graph and keeps following the
-edges of the nearest vectors found so far. Both steps are joins. They compare
+every vector with each other, for a neighbour's neighbour is often a neighbour,
+until hardly any edge changes. A search starts from a query's own place in the
+graph and follows the edges of the nearest vectors found so far, until all that
+it keeps have been followed. It keeps more of them in larger tables, where more
+vectors lie about as near as the true neighbours. Both are joins. They compare
 vectors rounded to one byte per component; the nearest found are ranked by the
 original ones in double precision. Equal vectors are one node of the graph.
 """
@@ -24,13 +26,19 @@ from tabspark.sources.tables import read_table
 
 DEGREE = 24
 GROUP, TABLES = 48, 4
-STEPS = 4
-#: Nearest vectors that each round of a search follows, rounds, and how many of those found are ranked exactly.
-BEAM, ROUNDS, RANKED = 40, 4, 120
+#: The graph is finished when a step changes no more than this share of its edges.
+SETTLED = 0.002
+#: Nearest vectors that a search keeps at least, all of which are followed and ranked exactly, and how many it keeps in a table of ``KEPT_AT`` vectors.
+KEPT_LEAST, KEPT, KEPT_AT = 200, 400, 50_000
 
 _EDGES = T.ArrayType(T.StructType().add("node", T.LongType()).add("other", T.LongType()).add("score", T.FloatType()))
 
 
+def kept_of(nodes: int, k: int) -> int:
+    """How many candidates a search keeps for ``k`` neighbours among so many vectors."""
+    return max(KEPT_LEAST, 4 * k, round(KEPT * (nodes / KEPT_AT) ** 0.5))
+
+
 def _largest(df: DataFrame, keys: list[str], n: int) -> DataFrame:
     """The ``n`` rows of each group with the largest score; tasks drop the others before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), "other"))
@@ -94,14 +102,15 @@ def build_graph(nodes: DataFrame) -> DataFrame:
     planes = max(0, int(np.log2(max(1, nodes.count() / GROUP))))
     side = F.posexplode(F.transform("sides", lambda s: s.bitwiseAND(F.lit((1 << min(planes, 16)) - 1)))).alias("table", "side")
     first = _compared(nodes.select("node", "code", F.lit(float("-inf")).cast("float").alias("worst"), side), ["table", "side"])
-    graph = saved(_largest(first.distinct(), ["node"], DEGREE))
-    for _ in range(STEPS):
+    graph = saved(_largest(first.distinct(), ["node"], DEGREE).withColumn("new", F.lit(True)))
+    while graph.where("new").count() > SETTLED * graph.count():
         worst = graph.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.min("score")).otherwise(F.lit(float("-inf"))).cast("float").alias("worst"))
         known = nodes.select("node", "code").join(worst, "node", "left").fillna({"worst": float("-inf")})
         around = graph.select(F.col("node").alias("centre"), F.col("other").alias("node")).unionAll(graph.select(F.col("other").alias("centre"), "node")).distinct()
         better = _compared(around.join(known, "node"), ["centre"])
-        graph = saved(_largest(graph.unionByName(better).distinct(), ["node"], DEGREE))
-    return graph
+        both = graph.withColumn("new", F.lit(False)).unionByName(better.withColumn("new", F.lit(True)))
+        graph = saved(_largest(both.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("new").alias("new")), ["node"], DEGREE))
+    return graph.drop("new")
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -126,14 +135,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     queries = saved(queries.join(nodes, "node").select(F.col("node").alias("query"), "code"))
     found = graph.join(queries.select(F.col("query").alias("node")), "node").select(F.col("node").alias("query"), "other", "score")
     found = saved(found.withColumn("followed", F.lit(False)))
-    for _ in range(ROUNDS):
-        follow = _largest(found.where("not followed"), ["query"], BEAM).select("query", "other")
+    kept = kept_of(nodes.count(), k)
+    while not found.where("not followed").isEmpty():
+        follow = _largest(found.where("not followed"), ["query"], kept // 4).select("query", "other")
         reached = follow.withColumnRenamed("other", "node").join(graph.select("node", "other"), "node").select("query", "other").where("query <> other").distinct()
         reached = reached.join(found.select("query", "other"), ["query", "other"], "left_anti")
         coded = reached.join(nodes.select(F.col("node").alias("other"), F.col("code").alias("other_code")), "other").join(queries, "query")
         new = coded.select("query", "other", _product("code", "other_code").alias("score"), F.lit(False).alias("followed"))
         old = found.join(follow.withColumn("_now", F.lit(True)), ["query", "other"], "left").select("query", "other", "score", (F.col("followed") | F.coalesce("_now", F.lit(False))).alias("followed"))
-        found = saved(_largest(old.unionByName(new), ["query"], RANKED))
+        found = saved(_largest(old.unionByName(new), ["query"], kept))
 
     itself = queries.select("query", F.col("query").alias("other"))
     near = found.select("query", "other").unionAll(itself)

@@ -31,6 +31,21 @@ def test_recall_on_the_table(spark, data_root):
     assert hits >= 0.9 * 20 * len(got)
 
 
+def recall(spark, matrix, k):
+    """Share of the true ``k`` neighbours that are found, for every twentieth row."""
+    df = spark.createDataFrame(list(enumerate(matrix.tolist())), "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest_neighbours(df, F.col("vec_id") % 20 == 0, k=k).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    rows = list(enumerate(matrix.tolist()))
+    return np.mean([len(got[q] & {i for i, _ in exact(rows, q, k)}) / k for q in range(0, len(matrix), 20)])
+
+
+def test_searches_keep_enough_for_many_neighbours(spark):
+    vectors = np.random.default_rng(3).normal(size=(1000, 16))
+    assert recall(spark, vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 150) >= 0.9
+
+
 def test_small_tables_are_exact_and_odd_vectors_take_no_part(spark):
     rng = np.random.default_rng(8)
     good = [(i, rng.integers(-3, 4, 4).astype(float).tolist()) for i in range(1, 40)]
