@@ -7,8 +7,8 @@ until hardly any edge changes. A search starts from a query's own place in the
 graph and follows the edges of the nearest vectors found so far, until all that
 it keeps have been followed. It keeps more of them in larger tables, where more
 vectors lie about as near as the true neighbours. Both are joins. They compare
-vectors rounded to one byte per component; the nearest found are ranked by the
-original ones in double precision. Equal vectors are one node of the graph.
+vectors rounded to one byte per component, each by its own largest one; the
+nearest found are ranked by the original ones in double precision. Equal vectors are one node of the graph.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ SETTLED = 0.002
 #: Nearest vectors that a search keeps at least, all of which are followed and ranked exactly, and how many it keeps in a table of ``KEPT_AT`` vectors.
 KEPT_LEAST, KEPT, KEPT_AT = 200, 400, 50_000
 
-_EDGES = T.ArrayType(T.StructType().add("node", T.LongType()).add("other", T.LongType()).add("score", T.FloatType()))
+_EDGES = T.ArrayType(T.StructType().add("node", T.LongType()).add("other", T.LongType()).add("score", T.DoubleType()))
+_ROUNDED = T.StructType().add("code", T.BinaryType()).add("scale", T.DoubleType()).add("sides", T.ArrayType(T.IntegerType()))
 
 
 def kept_of(nodes: int, k: int) -> int:
@@ -55,32 +56,30 @@ def _product(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array((_rows(left) * _rows(right)).sum(axis=1) if len(left) else [], pa.float32())
 
 
-def _round(scale: float):
-    """One byte per component, and the sides of random planes that the vector is on."""
-
-    @F.arrow_udf("struct<code:binary,sides:array<int>>")
-    def code(vectors: pa.Array) -> pa.Array:
-        rows = []
-        for vector in vectors:
-            v = vector.values.to_numpy(zero_copy_only=False)
-            planes = np.random.default_rng(len(v)).normal(size=(TABLES, 16, len(v)))
-            rows.append({"code": np.rint(v * (127 / scale)).astype(np.int8).tobytes(), "sides": ((planes @ v > 0) @ (1 << np.arange(16))).tolist()})
-        return pa.array(rows, pa.struct([("code", pa.binary()), ("sides", pa.list_(pa.int32()))]))
-
-    return code
+@F.arrow_udf(_ROUNDED)
+def _round(vectors: pa.Array) -> pa.Array:
+    """One byte per component, the factor that restores their size, and the sides of random planes that the vector is on."""
+    rows = []
+    for vector in vectors:
+        v = vector.values.to_numpy(zero_copy_only=False)
+        largest = float(np.abs(v).max())
+        planes = np.random.default_rng(len(v)).normal(size=(TABLES, 16, len(v)))
+        rows.append({"code": np.rint(v / largest * 127).astype(np.int8).tobytes(), "scale": largest / 127, "sides": ((planes @ v > 0) @ (1 << np.arange(16))).tolist()})
+    return pa.array(rows, pa.struct([("code", pa.binary()), ("scale", pa.float64()), ("sides", pa.list_(pa.int32()))]))
 
 
 @F.arrow_udf(_EDGES)
 def _compare(groups: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """For each member of a group the nearest others that beat its worst neighbour so far."""
-    kind = pa.list_(pa.struct([("node", pa.int64()), ("other", pa.int64()), ("score", pa.float32())]))
+    kind = pa.list_(pa.struct([("node", pa.int64()), ("other", pa.int64()), ("score", pa.float64())]))
     for batch in groups:
         out = []
         for group in batch:
             members = group.values
             nodes, worst = members.field("node").to_numpy(), members.field("worst").to_numpy()
             codes = _rows(members.field("code"))
-            scores = codes @ codes.T
+            scales = members.field("scale").to_numpy()
+            scores = np.outer(scales, scales) * (codes @ codes.T)
             scores[nodes[:, None] == nodes] = -np.inf
             best = np.argsort(-scores, axis=1)[:, :DEGREE]
             found = np.take_along_axis(scores, best, axis=1)
@@ -90,22 +89,22 @@ def _compare(groups: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _compared(members: DataFrame, keys: list[str]) -> DataFrame:
-    """Compare within groups of about ``GROUP`` members (``node``, ``code``, ``worst``); larger groups are split evenly."""
+    """Compare within groups of about ``GROUP`` members (``node``, ``code``, ``scale``, ``worst``); larger groups are split evenly."""
     sizes = members.groupBy(*keys).agg((F.count("*") / GROUP).cast("int").alias("_more"))
     split = members.join(sizes, keys).withColumn("_part", F.pmod(F.xxhash64("node", *keys), F.col("_more") + 1))
-    groups = split.groupBy(*keys, "_part").agg(F.collect_list(F.struct("node", "code", "worst")).alias("members")).where(F.size("members") > 1)
+    groups = split.groupBy(*keys, "_part").agg(F.collect_list(F.struct("node", "code", "scale", "worst")).alias("members")).where(F.size("members") > 1)
     return groups.select(F.explode(_compare("members")).alias("e")).select("e.*")
 
 
 def build_graph(nodes: DataFrame) -> DataFrame:
-    """Edges (``node``, ``other``, ``score``) to about the ``DEGREE`` nearest nodes, from ``node``, ``code`` and ``sides``."""
+    """Edges (``node``, ``other``, ``score``) to about the ``DEGREE`` nearest nodes, from ``node``, ``code``, ``scale`` and ``sides``."""
     planes = max(0, int(np.log2(max(1, nodes.count() / GROUP))))
     side = F.posexplode(F.transform("sides", lambda s: s.bitwiseAND(F.lit((1 << min(planes, 16)) - 1)))).alias("table", "side")
-    first = _compared(nodes.select("node", "code", F.lit(float("-inf")).cast("float").alias("worst"), side), ["table", "side"])
+    first = _compared(nodes.select("node", "code", "scale", F.lit(float("-inf")).alias("worst"), side), ["table", "side"])
     graph = saved(_largest(first.distinct(), ["node"], DEGREE).withColumn("new", F.lit(True)))
     while graph.where("new").count() > SETTLED * graph.count():
-        worst = graph.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.min("score")).otherwise(F.lit(float("-inf"))).cast("float").alias("worst"))
-        known = nodes.select("node", "code").join(worst, "node", "left").fillna({"worst": float("-inf")})
+        worst = graph.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.min("score")).otherwise(F.lit(float("-inf"))).alias("worst"))
+        known = nodes.select("node", "code", "scale").join(worst, "node", "left").fillna({"worst": float("-inf")})
         around = graph.select(F.col("node").alias("centre"), F.col("other").alias("node")).unionAll(graph.select(F.col("other").alias("centre"), "node")).distinct()
         better = _compared(around.join(known, "node"), ["centre"])
         both = graph.withColumn("new", F.lit(False)).unionByName(better.withColumn("new", F.lit(True)))
@@ -123,16 +122,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     source = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("is_query"))
     source = saved(source.where("id is not null and vector is not null").where(finite))
-    scale = source.agg(F.max(F.array_max(F.transform("vector", lambda x: F.abs(x))))).first()[0] or 1.0
 
     # Of equal vectors the k + 1 with the least ids can be results.
     copies = source.withColumn("copy", F.row_number().over(Window.partitionBy("vector").orderBy("id"))).where(F.col("copy") <= k + 1)
     members = saved(copies.groupBy("vector").agg(F.min("id").alias("node"), F.sort_array(F.collect_list("id")).alias("ids")))
-    nodes = saved(members.select("node", _round(scale)("vector").alias("r")).select("node", "r.*"))
+    nodes = saved(members.select("node", _round("vector").alias("r")).select("node", "r.*"))
     graph = build_graph(nodes)
 
     queries = source.where("is_query").select("id", "vector").join(members.select("vector", "node"), "vector").select("node").distinct()
-    queries = saved(queries.join(nodes, "node").select(F.col("node").alias("query"), "code"))
+    queries = saved(queries.join(nodes, "node").select(F.col("node").alias("query"), "code", "scale"))
     found = graph.join(queries.select(F.col("query").alias("node")), "node").select(F.col("node").alias("query"), "other", "score")
     found = saved(found.withColumn("followed", F.lit(False)))
     kept = kept_of(nodes.count(), k)
@@ -140,8 +138,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
         follow = _largest(found.where("not followed"), ["query"], kept // 4).select("query", "other")
         reached = follow.withColumnRenamed("other", "node").join(graph.select("node", "other"), "node").select("query", "other").where("query <> other").distinct()
         reached = reached.join(found.select("query", "other"), ["query", "other"], "left_anti")
-        coded = reached.join(nodes.select(F.col("node").alias("other"), F.col("code").alias("other_code")), "other").join(queries, "query")
-        new = coded.select("query", "other", _product("code", "other_code").alias("score"), F.lit(False).alias("followed"))
+        coded = reached.join(nodes.select(F.col("node").alias("other"), F.col("code").alias("other_code"), F.col("scale").alias("other_scale")), "other").join(queries, "query")
+        new = coded.select("query", "other", (F.col("scale") * F.col("other_scale") * _product("code", "other_code")).alias("score"), F.lit(False).alias("followed"))
         old = found.join(follow.withColumn("_now", F.lit(True)), ["query", "other"], "left").select("query", "other", "score", (F.col("followed") | F.coalesce("_now", F.lit(False))).alias("followed"))
         found = saved(_largest(old.unionByName(new), ["query"], kept))
 

@@ -46,6 +46,13 @@ def test_searches_keep_enough_for_many_neighbours(spark):
     assert recall(spark, vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 150) >= 0.9
 
 
+def test_one_long_vector_leaves_the_others_apart(spark):
+    vectors = np.random.default_rng(4).normal(size=(1000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 1000
+    assert recall(spark, vectors, 10) >= 0.9
+
+
 def test_small_tables_are_exact_and_odd_vectors_take_no_part(spark):
     rng = np.random.default_rng(8)
     good = [(i, rng.integers(-3, 4, 4).astype(float).tolist()) for i in range(1, 40)]
