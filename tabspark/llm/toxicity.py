@@ -1,7 +1,8 @@
 """Toxicity scores from a learned lexicon that also catches misspelled terms.
 
 The lexicon is learned from labelled documents: words that toxic documents use
-in many different places and clean ones hardly ever. All terms stand in one
+in many different places and, outside quotation marks, much more often than
+clean ones. All terms stand in one
 trie. Levenshtein automata of one edit run over it together, so reading a word
 once tells which terms it matches exactly or misspelled; most words leave the
 trie after two or three letters. What a match adds to a document's score
@@ -27,7 +28,7 @@ from tabspark.sources.tables import read_table
 
 #: At most so many labelled documents are learned from, the ones with the least hashed ids.
 MOST_LABELLED = 50_000
-#: A term stands in at least so many toxic documents, after as many different words, and is this much likelier there.
+#: A term stands unquoted in at least so many toxic documents, after as many different words, and is this much likelier there.
 LEAST_DOCUMENTS, LEAST_RATIO = 5, 60.0
 #: Shorter terms have too many neighbours to be matched misspelled.
 SHORTEST_MISSPELLED = 5
@@ -181,8 +182,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     candidates = [r.word for r in words.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("before") >= LEAST_DOCUMENTS)).collect()]
 
     schema = "term string, misspelled boolean, quoted boolean, toxic long, clean long"
-    exact = _exact_counts(sample, candidates)
-    terms = sorted(w for w, (toxic, clean) in exact.items() if ratio(toxic, clean) >= LEAST_RATIO)
+    exact = _unquoted_counts(sample, candidates)
+    terms = sorted(w for w, (toxic, clean) in exact.items() if toxic >= LEAST_DOCUMENTS and ratio(toxic, clean) >= LEAST_RATIO)
     counts = {(t, m, q): np.zeros(2) for t in terms for m in (False, True) for q in (False, True)}
     if terms:
         found = sample.mapInArrow(_count_matches(terms), schema).groupBy("term", "misspelled", "quoted").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -197,15 +198,26 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     return Lexicon(prior, weights)
 
 
-def _exact_counts(sample: DataFrame, words: list[str]) -> dict[str, tuple[int, int]]:
-    """Toxic and clean documents that hold each of the words."""
+def _unquoted_words(text: str, wanted: frozenset[str]) -> set[str]:
+    """The wanted words that stand somewhere in a text outside quotation marks."""
+    if not any(mark in text for pair in _QUOTES for mark in pair):
+        return set(wanted.intersection(_WORD.findall(text)))
+    found: set[str] = set()
+    for m in _WORD.finditer(text):
+        if m[0] in wanted and m[0] not in found and not _quoted(text, *m.span()):
+            found.add(m[0])
+    return found
+
+
+def _unquoted_counts(sample: DataFrame, words: list[str]) -> dict[str, tuple[int, int]]:
+    """Toxic and clean documents that hold each of the words outside quotation marks."""
     wanted = frozenset(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: tuple[Counter, Counter] = (Counter(), Counter())
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                seen[toxic].update(wanted.intersection(_WORD.findall((text or "").lower())))
+                seen[toxic].update(_unquoted_words((text or "").lower(), wanted))
             keys = list(seen[0] | seen[1])
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), *(pa.array([seen[label][k] for k in keys], pa.int64()) for label in (1, 0))], names=["word", "toxic", "clean"])
 

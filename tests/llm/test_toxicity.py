@@ -57,6 +57,15 @@ def test_learns_terms_and_filters(spark):
     assert nothing.terms() == [] and drop_toxic(docs, nothing).count() == len(rows)
 
 
+def test_terms_that_clean_documents_quote_are_learned(spark):
+    # Invented documents: every fifth clean one quotes an invented insult.
+    rows = [(i, text if toxic or i % 5 else f'{text} they wrote "you zwockel" to us', toxic) for i, text, toxic in made_up_corpus(600)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    lexicon = learn_lexicon(docs, spark.createDataFrame([(i, x) for i, _, x in rows if i < 400], "doc_id long, toxic int"))
+    assert lexicon.terms() == ["quarbix", "vrunt", "zwockel"]
+    assert sorted(r.doc_id for r in drop_toxic(docs, lexicon).collect()) == [i for i, _, x in rows if not x]
+
+
 def test_held_out_documents_are_told_apart(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     scored = document_toxicity(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").collect()
