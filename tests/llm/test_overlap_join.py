@@ -28,7 +28,7 @@ def made_up_texts():
     rng = random.Random(8)
     vocabulary = [f"w{i}" for i in range(300)]
     texts = []
-    for size, copies, edits in ((60, 120, 2), (30, 60, 1), (250, 60, 6), (9, 30, 1), (120, 80, 3)):
+    for size, copies, edits in ((60, 120, 2), (30, 60, 1), (250, 60, 6), (1060, 12, 20), (9, 30, 1), (120, 80, 3)):
         base = rng.choices(vocabulary, k=size)
         for _ in range(copies):
             words = list(base)
@@ -50,6 +50,11 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, width, percent):
     assert got == dict(enumerate(groups_by_comparing_all(texts, width, percent)))
 
 
+def test_threshold_out_of_range(spark):
+    with pytest.raises(ValueError, match="50 to 100"):
+        overlap_groups(spark.createDataFrame([], "doc_id long, text string"), percent=40)
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(4, "a b c d"), (4, "A b c d"), (4, "something else entirely"), (None, "a b c d"), (None, ""), (9, "a b c  d"), (None, "lonely"), (2, None)]
     got = overlap_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
