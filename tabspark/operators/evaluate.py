@@ -200,28 +200,30 @@ def roc_points(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return origin.unionByName(points)
 
 
-def pr_points(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def pr_points(table: DataFrame, by: Sequence[str] = (), below_full_recall: bool = False) -> DataFrame:
     """Precision-recall curve from a score table built ``with_next``, ascending threshold.
 
-    Scores run from the highest down to the first where tp reaches P; then an
-    end row (threshold null, precision 1, recall 0). Each row carries the
-    prevalence ``baseline`` and ``shifted_threshold``: the next lower kept
-    score (0.0 for the lowest), which the end row takes as the highest score.
+    Scores run from the highest down to the first where every positive is found,
+    or with ``below_full_recall`` down to the lowest; then an end row (threshold
+    null, precision 1, recall 0). Without positives every recall but the end
+    row's is 1. Each row carries the prevalence ``baseline`` and
+    ``shifted_threshold``: the next lower score (0.0 for the lowest), which the
+    end row takes as the highest score.
     Returns ``by, step, threshold, precision, recall, baseline, shifted_threshold``.
     """
     by = _groups(by)
-    kept = table.where(F.col("tp") - F.col("p") < F.col("total_p"))
-    last_rank = kept.groupBy(*by).agg(F.max("rank").alias("K"), F.max("score").alias("top"))
-    k = kept.join(last_rank, on=by)
-    base = F.col("total_p") / (F.col("total_p") + F.col("total_n")).cast("double")
+    wanted = F.lit(True) if below_full_recall else (F.col("rank") == 1) | (F.col("tp") - F.col("p") < F.col("total_p"))
+    kept = table.where(wanted)
+    k = kept.join(kept.groupBy(*by).agg(F.max("rank").alias("K")), on=by)
+    base = (F.col("total_p") / (F.col("total_p") + F.col("total_n")).cast("double")).alias("baseline")
     rows = k.select(
         *by,
         (F.col("K") - F.col("rank") + 1).cast("int").alias("step"),
         F.col("score").alias("threshold"),
         (F.col("tp") / (F.col("tp") + F.col("fp")).cast("double")).alias("precision"),
-        (F.col("tp") / F.col("total_p").cast("double")).alias("recall"),
-        base.alias("baseline"),
-        F.when(F.col("rank") == F.col("K"), F.lit(0.0)).otherwise(F.col("next_score")).alias("shifted_threshold"),
+        F.when(F.col("total_p") > 0, F.col("tp") / F.col("total_p").cast("double")).otherwise(1.0).alias("recall"),
+        base,
+        F.coalesce("next_score", F.lit(0.0)).alias("shifted_threshold"),
     )
     end = k.where(F.col("rank") == 1).select(
         *by,
@@ -229,8 +231,8 @@ def pr_points(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.lit(None).cast("double").alias("threshold"),
         F.lit(1.0).alias("precision"),
         F.lit(0.0).alias("recall"),
-        base.alias("baseline"),
-        F.col("top").alias("shifted_threshold"),
+        base,
+        F.col("score").alias("shifted_threshold"),
     )
     return rows.unionByName(end)
 
@@ -239,7 +241,8 @@ def sweep(curve: DataFrame, shifted: bool = False) -> DataFrame:
     """Threshold sweep over a precision-recall curve: f1 = 2 P R / (P + R + 1e-12).
 
     With ``shifted`` the threshold column is the curve's shifted one, which
-    pairs every precision and recall with the next lower threshold.
+    pairs every precision and recall with the next lower threshold; the curve
+    should then reach ``below_full_recall``.
     """
     p, r = F.col("precision"), F.col("recall")
     t = F.col("shifted_threshold") if shifted else F.col("threshold")

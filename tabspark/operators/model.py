@@ -190,8 +190,7 @@ def fit_logistic(
             raise InvalidLabelError("training rows hold a single class; logistic regression needs both")
         newton = len(features) <= newton_max_features and newton_steps > 0
         if newton and not build_model:
-            beta = refine_newton(data, list(features), [0.0] * (len(features) + 1), C, newton_steps)
-            return None, LinearModel(beta[0], dict(zip(features, beta[1:])))
+            return None, newton_fits(data, features, [Fit(C)], newton_steps)[0]
         assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
         lr = LogisticRegression(
             featuresCol="features",
@@ -208,7 +207,8 @@ def fit_logistic(
         pipeline = Pipeline(stages=[assembler, lr]).fit(data)
         fitted = pipeline.stages[-1]
         if newton:
-            beta = refine_newton(data, list(features), [0.0] * (len(features) + 1), C, newton_steps)
+            found = newton_fits(data, features, [Fit(C)], newton_steps)[0]
+            beta = [found.intercept, *(found.coefficients[f] for f in features)]
             pipeline.stages[-1] = _with_coefficients(fitted, beta)
         else:
             beta = [float(fitted.intercept)] + [float(c) for c in fitted.coefficients.toArray()]
@@ -239,59 +239,76 @@ def _with_coefficients(fitted, beta: list[float]):
     return model
 
 
-def refine_newton(data: DataFrame, features: list[str], beta: list[float], C: float, steps: int = 30, tol: float = 1e-12) -> list[float]:
-    """Newton steps on the weighted L2 objective from a starting point, to reach its exact optimum.
+class NotConvergedError(RuntimeError):
+    """A fit did not reach its optimum in the allowed number of steps."""
 
-    Each step is one distributed pass: every partition reduces its rows to the
-    gradient and Hessian of its share of the loss with NumPy (one Arrow batch
-    at a time), and a grouped sum adds the partitions' parts. Only
-    d + d * d numbers reach the driver, which solves the d x d system.
+
+@dataclass(frozen=True)
+class Fit:
+    """One of several regressions fitted together: its ``C``, a weight per label on top of the rows' own, a fold it leaves out."""
+
+    C: float = 1.0
+    class_weights: Mapping[int, float] = field(default_factory=lambda: {0: 1.0, 1: 1.0})
+    left_out: int | None = None
+
+
+def newton_fits(data: DataFrame, features: Sequence[str], fits: Sequence[Fit], steps: int = 30, tol: float = 1e-8) -> list[LinearModel]:
+    """The exact optima of several weighted L2 objectives over the same rows, found in shared passes.
+
+    ``data`` has the features, ``label``, a row weight ``_w`` and, where a fit
+    leaves a fold out, ``fold``. In each pass every partition reduces its rows
+    to the gradient and Hessian of each unfinished fit with NumPy, a batch at a
+    time, and a grouped sum adds the parts. Per fit only d + d * d / 2 numbers
+    reach the driver, which solves the d x d system. Newton steps square the
+    error, so after a step below ``tol`` the rest is rounding. Fails when a fit
+    is not done after ``steps``.
     """
     import numpy as np
 
-    d = len(features) + 1
-    cols = list(features)
+    cols, d = list(features), len(features) + 1
     upper = np.triu_indices(d)
     n_out = d + len(upper[0])
+    betas = np.zeros((len(fits), d))
+    open_fits = list(range(len(fits)))
+    penalty = np.diag([0.0] + [1.0] * (d - 1))
+    with_fold = any(f.left_out is not None for f in fits)
 
     for _ in range(steps):
-        b = np.array(beta, dtype=float)
+        todo = [(i, betas[i].copy(), fits[i]) for i in open_fits]
 
-        def parts(batches, b=b):
+        def parts(batches, todo=todo):
             import pandas as pd
 
-            g = np.zeros(d)
-            h = np.zeros((d, d))
+            g, h = np.zeros((len(todo), d)), np.zeros((len(todo), d, d))
             for pdf in batches:
                 x = np.hstack([np.ones((len(pdf), 1)), pdf[cols].to_numpy(dtype=float)])
-                y = pdf["label"].to_numpy(dtype=float)
-                w = pdf["_w"].to_numpy(dtype=float)
-                p = 1.0 / (1.0 + np.exp(-(x @ b)))
-                g += x.T @ (w * (p - y))
-                h += (x * (w * p * (1.0 - p))[:, None]).T @ x
-            yield pd.DataFrame({"k": np.arange(n_out, dtype=np.int64), "v": np.concatenate([g, h[upper]])})
-
-        sums = (
-            data.select(*cols, "label", "_w")
-            .mapInPandas(parts, "k long, v double")
-            .groupBy("k")
-            .agg(F.sum("v").alias("v"))
-            .toPandas()
-        )
-        vec = np.zeros(n_out)
-        vec[sums["k"].to_numpy()] = sums["v"].to_numpy()
-        hu = np.zeros((d, d))
-        hu[upper] = vec[d:]
-        hfull = hu + hu.T - np.diag(np.diag(hu))
-        pen = np.eye(d)
-        pen[0, 0] = 0.0
-        grad = pen @ b + C * vec[:d]
-        hess = pen + C * hfull
-        step = np.linalg.solve(hess, grad)
-        beta = [float(v) for v in (b - step)]
-        if np.max(np.abs(step)) <= tol * max(1.0, float(np.max(np.abs(b)))):
-            break
-    return beta
+                y, w = pdf["label"].to_numpy(dtype=float), pdf["_w"].to_numpy(dtype=float)
+                for at, (_, beta, fit) in enumerate(todo):
+                    weight = w * np.where(y == 1, fit.class_weights.get(1, 0.0), fit.class_weights.get(0, 0.0))
+                    if fit.left_out is not None:
+                        weight = weight * (pdf["fold"].to_numpy() != fit.left_out)
+                    p = 1.0 / (1.0 + np.exp(-(x @ beta)))
+                    g[at] += x.T @ (weight * (p - y))
+                    h[at] += (x * (weight * p * (1.0 - p))[:, None]).T @ x
+            values = np.concatenate([np.concatenate([g[at], h[at][upper]]) for at in range(len(todo))])
+            yield pd.DataFrame({"k": np.arange(len(values), dtype=np.int64), "v": values})
+
+        columns = [F.col(f"`{c}`") for c in (*cols, "label", "_w", *(["fold"] if with_fold else []))]
+        sums = data.select(*columns).mapInPandas(parts, "k long, v double").groupBy("k").agg(F.sum("v").alias("v")).toPandas()
+        total = np.zeros(n_out * len(todo))
+        total[sums["k"].to_numpy()] = sums["v"].to_numpy()
+        open_fits = []
+        for (i, beta, fit), part in zip(todo, total.reshape(len(todo), n_out), strict=True):
+            half = np.zeros((d, d))
+            half[upper] = part[d:]
+            hessian = penalty + fit.C * (half + half.T - np.diag(np.diag(half)))
+            step = np.linalg.solve(hessian, penalty @ beta + fit.C * part[:d])
+            betas[i] = beta - step
+            if not np.max(np.abs(step)) <= tol * max(1.0, float(np.max(np.abs(beta)))):
+                open_fits.append(i)
+        if not open_fits:
+            return [LinearModel(float(b[0]), dict(zip(cols, map(float, b[1:]), strict=True))) for b in betas]
+    raise NotConvergedError(f"{len(open_fits)} of {len(fits)} fits did not converge in {steps} steps")
 
 
 def coefficient_table(spark, model: LinearModel, features: Sequence[str]) -> DataFrame:
@@ -315,8 +332,10 @@ def as_int_label(df: DataFrame, label: str = "label") -> DataFrame:
 
 __all__ = [
     "INTERCEPT",
+    "Fit",
     "LinearModel",
     "MissingColumnError",
+    "NotConvergedError",
     "as_int_label",
     "attach_weights",
     "class_weights",
@@ -326,6 +345,7 @@ __all__ = [
     "feature_names",
     "fit_logistic",
     "load_models",
+    "newton_fits",
     "predict_proba",
     "resolve_weights",
     "score",

@@ -87,7 +87,6 @@ class _ModelWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         DefaultParamsWriter.saveMetadata(self.instance, path, self.sc)
-        os.makedirs(path, exist_ok=True)
         self.instance.state.save(os.path.join(path, "state"))
 
 

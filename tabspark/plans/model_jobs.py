@@ -177,12 +177,12 @@ def train_and_save(spark: SparkSession, folder: str, output_root: str | None = N
     """Training job: validate labels, fit balanced logistic regression, measure val and test, save model and metrics."""
     labelled = features(spark, folder).where(F.col("split").isin(*LABELLED_SPLITS)).transform(distinct_rows)
     names = M.feature_names(labelled)
-    C.assert_binary_label(labelled)
     complete = M.complete_rows(labelled, names)
     left_out = labelled.groupBy("split").agg(F.count_if(~complete).alias("n")).collect()
     for r in left_out:
         if r["n"]:
             log.info("split %s: %d rows left out for null or NaN features", r["split"], r["n"])
+    C.assert_binary_label(labelled.where(complete))
     usable = M.as_int_label(labelled.where(complete))
     train = usable.where(F.col("split") == "train")
     weighted = M.attach_weights(train, "balanced")

@@ -69,7 +69,7 @@ def pr_curve(spark: SparkSession, folder: str, run_id: int = 1, split: str = "te
 
 
 def _sweep(spark, folder, run_id, split, shifted):
-    curve = E.pr_points(_table(spark, folder, run_id, split, True), GROUP)
+    curve = E.pr_points(_table(spark, folder, run_id, split, True), GROUP, below_full_recall=shifted)
     return E.sweep(curve, shifted=shifted)
 
 

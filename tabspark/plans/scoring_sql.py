@@ -77,14 +77,14 @@ UNION ALL
 SELECT CAST(row_number() OVER (ORDER BY score DESC) + 1 AS INTEGER), score, fp::DOUBLE / tot_n, tp::DOUBLE / tot_p FROM kept"""
 
 
-def _pr_rows(where: str) -> str:
+def _pr_rows(where: str, wanted: str = "rk = 1 OR tp - p < tot_p") -> str:
     return f"""{_score_table(where)}, kept AS (
-  SELECT * FROM cum WHERE tp - p < tot_p
+  SELECT * FROM cum WHERE {wanted}
 ), numbered AS (
   SELECT *, CAST(row_number() OVER (ORDER BY score ASC) AS INTEGER) AS step, count(*) OVER () AS K,
          lag(score) OVER (ORDER BY score ASC) AS lower FROM kept
 ), curve AS (
-  SELECT step, score AS threshold, tp::DOUBLE / (tp + fp) AS precision, tp::DOUBLE / tot_p AS recall,
+  SELECT step, score AS threshold, tp::DOUBLE / (tp + fp) AS precision, CASE WHEN tot_p > 0 THEN tp::DOUBLE / tot_p ELSE 1 END AS recall,
          tot_p::DOUBLE / (tot_p + tot_n) AS baseline, coalesce(lower, 0.0) AS shifted FROM numbered
   UNION ALL
   SELECT CAST(max(K) + 1 AS INTEGER), NULL, 1.0, 0.0, max(tot_p::DOUBLE / (tot_p + tot_n)), max(score) FROM numbered
@@ -97,7 +97,7 @@ SELECT step, threshold, precision, recall, baseline FROM curve"""
 THRESHOLD_SWEEP_SQL = f"""WITH {_pr_rows(_RUN1_VAL)}
 SELECT step, threshold, precision, recall, 2 * precision * recall / (precision + recall + 1e-12) AS f1 FROM curve"""
 
-THRESHOLD_SWEEP_SHIFTED_SQL = f"""WITH {_pr_rows(_RUN1_VAL)}
+THRESHOLD_SWEEP_SHIFTED_SQL = f"""WITH {_pr_rows(_RUN1_VAL, "true")}
 SELECT step, shifted AS threshold, precision, recall, 2 * precision * recall / (precision + recall + 1e-12) AS f1 FROM curve"""
 
 BEST_THRESHOLD_SQL = f"""WITH {_pr_rows(_RUN1_VAL)}

@@ -159,7 +159,8 @@ def mutual_information(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, folder: str, n: int = 5, seed: int = 42) -> DataFrame:
-    return P.sample_rows(cleaned(spark, folder), n, seed).select("source_file", "ingested_at", "tenure", "Contract", "Churn")
+    """``n`` cleaned rows, or all if there are fewer, chosen by the seed alone."""
+    return P.sample_rows(cleaned(spark, folder), n, seed).select(*telco.CLEAN_COLUMNS)
 
 
 def profile_report(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:

@@ -1,47 +1,37 @@
-"""Small text files (JSON documents, fitted state) on any Hadoop file system.
+"""Small text files (JSON documents, fitted state) on the file system that also holds the data.
 
-Paths with a scheme (hdfs://, s3a://, file:, ...) go through the session's
-Hadoop FileSystem, so documents land in the same shared storage as the data;
-plain paths use local file IO.
+Paths are resolved as Spark resolves them: by their scheme, else on the
+session's default file system.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import SparkSession
 
 
-def _fs(path: str):
-    spark = SparkSession.getActiveSession()
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _remote(path: str) -> bool:
-    return "://" in path or path.startswith("file:")
-
-
 def write_text(path: str, text: str) -> None:
-    """Write ``text`` as UTF-8 to ``path``, creating parent folders and replacing a file there."""
-    if not _remote(path):
-        os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
-        with open(path, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        return
-    fs, p = _fs(path)
-    out = fs.create(p, True)
+    """Write ``text`` as UTF-8 to ``path``, creating parent folders.
+
+    A file there is replaced in one step: readers find the old text or the new one.
+    """
+    context = SparkSession.getActiveSession().sparkContext
+    hadoop, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    target, written = hadoop.Path(path), hadoop.Path(f"{path}.{uuid.uuid4().hex}")
+    fs = target.getFileSystem(conf)
+    out = fs.create(written, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(hadoop, "Options$Rename")
+    how = context._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), conf).rename(fs.makeQualified(written), fs.makeQualified(target), how)
 
 
 def read_text(path: str) -> str:
     """Read a UTF-8 text file written by ``write_text``."""
-    if not _remote(path):
-        with open(path, encoding="utf-8") as fh:
-            return fh.read()
-    spark = SparkSession.getActiveSession()
-    return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+    rows = SparkSession.getActiveSession().read.text(path, wholetext=True).collect()
+    return rows[0].value if rows else ""

@@ -69,11 +69,11 @@ def test_sweep_alignment(fixture_pairs):
     curve = E.pr_points(E.score_table(fixture_pairs, ["run_id"], with_next=True), ["run_id"])
     best = E.best_threshold(E.sweep(curve)).first()
     assert best["threshold"] == pytest.approx(0.4) and best["f1"] == pytest.approx(0.8)
-    # The curve stops at 0.4, where every positive is found, so the shifted sweep
-    # pairs that row with the 0.0 it prepends.
-    shifted = E.sweep(curve, shifted=True).orderBy("step").collect()
-    assert [r["threshold"] for r in shifted] == pytest.approx([0.0, 0.4, 0.5, 0.6, 0.8, 0.9])
-    assert shifted[0]["f1"] == pytest.approx(0.8)
+    # Shifted, every precision and recall stands beside the next lower score, down to 0.0 for the lowest.
+    whole = E.pr_points(E.score_table(fixture_pairs, ["run_id"], with_next=True), ["run_id"], below_full_recall=True)
+    shifted = E.sweep(whole, shifted=True).orderBy("step").collect()
+    assert [r["threshold"] for r in shifted] == pytest.approx([0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.8, 0.9])
+    assert max(shifted, key=lambda r: r["f1"])["threshold"] == pytest.approx(0.3)
     rows = E.sweep(curve).orderBy("step").collect()
     assert [r["threshold"] for r in rows[:-1]] == pytest.approx([0.4, 0.5, 0.6, 0.8, 0.9])
     assert rows[-1]["threshold"] is None and rows[-1]["precision"] == 1.0 and rows[-1]["recall"] == 0.0
@@ -82,6 +82,12 @@ def test_sweep_alignment(fixture_pairs):
     assert f1[0.6] == pytest.approx(0.75) and f1[0.5] == pytest.approx(0.666667, abs=1e-6)
 
 
+def test_curve_without_positives_keeps_its_end_row(spark):
+    pairs = spark.createDataFrame([(1, 0, 0.2, 0), (1, 1, 0.7, 0)], "run_id long, row_id long, proba double, label int")
+    curve = E.pr_points(E.score_table(pairs, ["run_id"], with_next=True), ["run_id"]).orderBy("step").drop("shifted_threshold")
+    assert [tuple(r) for r in curve.collect()] == [(1, 1, 0.7, 0.0, 1.0, 0.0), (1, 2, None, 1.0, 0.0, 0.0)]
+
+
 def test_auc_unchanged_by_monotone_transform(fixture_pairs):
     moved = fixture_pairs.withColumn("proba", F.col("proba") ** 3)
     a = E.areas(E.score_table(fixture_pairs, ["run_id"]), ["run_id"]).first()["roc_auc"]
