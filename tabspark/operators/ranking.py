@@ -130,8 +130,13 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     """
     if not columns:
         return {}
-    vals = F.array(*[F.struct(F.lit(i).alias("column"), F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")).alias("value")) for i, c in enumerate(columns)])
+    vals = F.array(*[F.struct(F.lit(c).alias("column"), F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")).alias("value")) for c in columns])
     counts = df.select(F.inline(vals)).where("value is not null").groupBy("column", "value").agg(F.count("*").alias("cnt"))
+    return counted_quantiles(counts, columns, probs)
+
+
+def counted_quantiles(counts: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list | None]:
+    """``column_quantiles`` from counted values: rows of ``column``, a ``value`` that occurs once per column, and ``cnt``."""
     stats = {r["column"]: r for r in counts.groupBy("column").agg(F.sum("cnt").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
     if not stats:
         return dict.fromkeys(columns)
@@ -153,8 +158,25 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     hits = F.filter("_of.ranks", lambda k: (k >= F.col("cum_cnt") - F.col("cnt")) & (k < F.col("cum_cnt")))
     at_rank = {(r["column"], r["rank"]): r["value"] for r in scanned.select("column", "value", F.explode(hits).alias("rank")).collect()}
 
-    def between(i: int, at: float) -> float:
+    def between(i: str, at: float) -> float:
         low, high = at_rank[i, math.floor(at)], at_rank[i, math.ceil(at)]
         return low if low == high else low + (high - low) * (at - math.floor(at))
 
-    return {c: [between(i, at) for at in wanted[i]] if i in wanted else None for i, c in enumerate(columns)}
+    return {c: [between(c, at) for at in wanted[c]] if c in wanted else None for c in columns}
+
+
+def numbered(df: DataFrame, order: Sequence[Column], path: str, name: str = "position") -> DataFrame:
+    """Every row with its place, from 1, along an ordering of the whole table.
+
+    The rows are sorted by ranges over all tasks and written to ``path`` with
+    their number inside their range; only the ranges' row counts reach the
+    driver. The ordering should be total, so that a task that runs again gives
+    the same numbers.
+    """
+    df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    written, before, offsets = df.sparkSession.read.parquet(path), 0, []
+    part = F.shiftright(name, 33)
+    for r in sorted(written.groupBy(part.alias("part")).count().collect()):
+        offsets += [F.lit(r["part"]), F.lit(before + 1 - (r["part"] << 33))]
+        before += r["count"]
+    return written.withColumn(name, F.col(name) + F.create_map(*offsets)[part]) if offsets else written
