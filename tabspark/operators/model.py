@@ -271,38 +271,40 @@ def newton_fits(data: DataFrame, features: Sequence[str], fits: Sequence[Fit], s
     betas = np.zeros((len(fits), d))
     open_fits = list(range(len(fits)))
     penalty = np.diag([0.0] + [1.0] * (d - 1))
-    with_fold = any(f.left_out is not None for f in fits)
+    fold = F.col("fold") if any(f.left_out is not None for f in fits) else F.lit(0)
+    x = F.array(*[F.col(f"`{c}`").cast("double") for c in cols]).alias("x")
+    packed = data.select(x, F.col("label").cast("double").alias("label"), F.col("_w").cast("double").alias("_w"), fold.cast("long").alias("fold"))
 
     for _ in range(steps):
-        todo = [(i, betas[i].copy(), fits[i]) for i in open_fits]
+        # Plain values only, so that executors needn't import this package.
+        todo = [(betas[i].copy(), [fits[i].class_weights.get(y, 0.0) for y in (0, 1)], fits[i].left_out) for i in open_fits]
 
         def parts(batches, todo=todo):
-            import pandas as pd
+            import pyarrow as pa
 
             g, h = np.zeros((len(todo), d)), np.zeros((len(todo), d, d))
-            for pdf in batches:
-                x = np.hstack([np.ones((len(pdf), 1)), pdf[cols].to_numpy(dtype=float)])
-                y, w = pdf["label"].to_numpy(dtype=float), pdf["_w"].to_numpy(dtype=float)
-                for at, (_, beta, fit) in enumerate(todo):
-                    weight = w * np.where(y == 1, fit.class_weights.get(1, 0.0), fit.class_weights.get(0, 0.0))
-                    if fit.left_out is not None:
-                        weight = weight * (pdf["fold"].to_numpy() != fit.left_out)
+            for batch in batches:
+                y, w, fold = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("label", "_w", "fold"))
+                x = np.hstack([np.ones((len(y), 1)), batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(len(y), d - 1)])
+                for at, (beta, by_class, left_out) in enumerate(todo):
+                    weight = w * np.where(y == 1, by_class[1], by_class[0])
+                    if left_out is not None:
+                        weight = weight * (fold != left_out)
                     p = 1.0 / (1.0 + np.exp(-(x @ beta)))
                     g[at] += x.T @ (weight * (p - y))
                     h[at] += (x * (weight * p * (1.0 - p))[:, None]).T @ x
             values = np.concatenate([np.concatenate([g[at], h[at][upper]]) for at in range(len(todo))])
-            yield pd.DataFrame({"k": np.arange(len(values), dtype=np.int64), "v": values})
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], names=["k", "v"])
 
-        columns = [F.col(f"`{c}`") for c in (*cols, "label", "_w", *(["fold"] if with_fold else []))]
-        sums = data.select(*columns).mapInPandas(parts, "k long, v double").groupBy("k").agg(F.sum("v").alias("v")).toPandas()
+        sums = packed.mapInArrow(parts, "k long, v double").groupBy("k").agg(F.sum("v").alias("v")).toPandas()
         total = np.zeros(n_out * len(todo))
         total[sums["k"].to_numpy()] = sums["v"].to_numpy()
-        open_fits = []
-        for (i, beta, fit), part in zip(todo, total.reshape(len(todo), n_out), strict=True):
+        fitting, open_fits = open_fits, []
+        for i, (beta, *_), part in zip(fitting, todo, total.reshape(len(todo), n_out), strict=True):
             half = np.zeros((d, d))
             half[upper] = part[d:]
-            hessian = penalty + fit.C * (half + half.T - np.diag(np.diag(half)))
-            step = np.linalg.solve(hessian, penalty @ beta + fit.C * part[:d])
+            hessian = penalty + fits[i].C * (half + half.T - np.diag(np.diag(half)))
+            step = np.linalg.solve(hessian, penalty @ beta + fits[i].C * part[:d])
             betas[i] = beta - step
             if not np.max(np.abs(step)) <= tol * max(1.0, float(np.max(np.abs(beta)))):
                 open_fits.append(i)
