@@ -5,8 +5,8 @@ side of random planes. Each NN-descent step then compares the neighbours of
 every vector with each other, for a neighbour's neighbour is often a neighbour,
 until hardly any edge changes. A search starts from a query's own place in the
 graph and follows the edges of the nearest vectors found so far, until all that
-it keeps have been followed. It keeps more of them in larger tables, where more
-vectors lie about as near as the true neighbours. Both are joins. They compare
+it keeps have been followed. It keeps equally many at every table size, so a query
+costs about the same in a larger table. Both are joins. They compare
 vectors rounded to one byte per component, each by its own largest one; the
 nearest found are ranked by the original ones in double precision. Equal vectors are one node of the graph.
 """
@@ -24,22 +24,17 @@ from pyspark.sql import types as T
 from tabspark.llm.storage import saved
 from tabspark.sources.tables import read_table
 
-DEGREE = 24
-GROUP, TABLES = 48, 4
+DEGREE = 32
+GROUP, TABLES = 64, 4
 #: The graph is finished when a step changes no more than this share of its edges.
 SETTLED = 0.002
-#: Nearest vectors that a search keeps at least, all of which are followed and ranked exactly, and how many it keeps in a table of ``KEPT_AT`` vectors.
-KEPT_LEAST, KEPT, KEPT_AT = 200, 400, 50_000
+#: Nearest vectors that a search keeps, all of which are followed and ranked exactly; four times as many as are wanted, if that is more.
+KEPT = 200
 
 _EDGES = T.ArrayType(T.StructType().add("node", T.LongType()).add("other", T.LongType()).add("score", T.DoubleType()))
 _ROUNDED = T.StructType().add("code", T.BinaryType()).add("scale", T.DoubleType()).add("sides", T.ArrayType(T.IntegerType()))
 
 
-def kept_of(nodes: int, k: int) -> int:
-    """How many candidates a search keeps for ``k`` neighbours among so many vectors."""
-    return max(KEPT_LEAST, 4 * k, round(KEPT * (nodes / KEPT_AT) ** 0.5))
-
-
 def _largest(df: DataFrame, keys: list[str], n: int) -> DataFrame:
     """The ``n`` rows of each group with the largest score; tasks drop the others before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), "other"))
@@ -133,7 +128,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     queries = saved(queries.join(nodes, "node").select(F.col("node").alias("query"), "code", "scale"))
     found = graph.join(queries.select(F.col("query").alias("node")), "node").select(F.col("node").alias("query"), "other", "score")
     found = saved(found.withColumn("followed", F.lit(False)))
-    kept = kept_of(nodes.count(), k)
+    kept = max(KEPT, 4 * k)
     while not found.where("not followed").isEmpty():
         follow = _largest(found.where("not followed"), ["query"], kept // 4).select("query", "other")
         reached = follow.withColumnRenamed("other", "node").join(graph.select("node", "other"), "node").select("query", "other").where("query <> other").distinct()
