@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,10 +51,18 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
 
 
-def _in_parts(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+def _in_parts(batch: pa.Array, rows: int = 500) -> Iterator[pa.Array]:
     """The same rows in smaller arrays, so that what is made of them stays small."""
-    for batch in batches:
-        yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))
+    return (batch.slice(at, rows) for at in range(0, len(batch), rows))
+
+
+def _with_values(rows: pa.ListArray, make: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+    """The same lists with what ``make`` gives for the values of these rows alone, which may be a slice."""
+    return pa.ListArray.from_arrays(pc.subtract(rows.offsets, rows.offsets[0]), make(rows.flatten()))
+
+
+def _sha256(data: pa.Scalar) -> str | None:
+    return hashlib.sha256(data.as_buffer()).hexdigest() if data.is_valid else None
 
 
 def _resync(overlap: str) -> int | None:
@@ -71,10 +80,9 @@ class Tokenizer:
         chunk_chars, overlap_chars = CHUNK_CHARS, OVERLAP_CHARS
 
         @F.arrow_udf("array<int>")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def encode(texts: pa.Array) -> pa.Array:
             encoding, _ = _vocabulary(ranks.value)
-            for texts in _in_parts(batches):
-                yield _lists([_encode_text(encoding, t.as_py()) for t in texts])
+            return _lists([_encode_text(encoding, t.as_py()) for t in texts])
 
         @F.arrow_udf("struct<tokens:array<int>,text:string,open:boolean>")
         def encode_chunk(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -91,34 +99,44 @@ class Tokenizer:
                 yield pa.array(rows, type=pa.struct([("tokens", pa.list_(pa.int32())), ("text", pa.string()), ("open", pa.bool_())]))
 
         @F.arrow_udf("array<int>")
-        def join_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def join_chunks(texts: pa.Array) -> pa.Array:
             encoding, _ = _vocabulary(ranks.value)
-            for texts in batches:
-                rows = []
-                for chunks in texts:
-                    parts, waiting, done = [], "", -1
-                    for chunk in chunks.as_py():
-                        if chunk["at"] == done:  # of a repeated row
-                            continue
-                        done = chunk["at"]
-                        if chunk["tokens"] is not None:
-                            parts.append(np.array(chunk["tokens"], dtype=np.uint32))
-                        else:
-                            waiting += chunk["text"]
-                            if not chunk["open"]:
-                                parts.append(_encode_text(encoding, waiting))
-                                waiting = ""
-                    rows.append(np.concatenate(parts))
-                yield _lists(rows)
+            rows = []
+            for chunks in texts:
+                parts, waiting, done = [], "", -1
+                for chunk in chunks.as_py():
+                    if chunk["at"] == done:  # of a repeated row
+                        continue
+                    done = chunk["at"]
+                    if chunk["tokens"] is not None:
+                        parts.append(np.array(chunk["tokens"], dtype=np.uint32))
+                    else:
+                        waiting += chunk["text"]
+                        if not chunk["open"]:
+                            parts.append(_encode_text(encoding, waiting))
+                            waiting = ""
+                rows.append(np.concatenate(parts))
+            return _lists(rows)
+
+        def texts_of(rows: pa.ListArray) -> pa.Array:
+            _, by_id = _vocabulary(ranks.value)
+            return pc.if_else(rows.is_valid(), pc.binary_join(_with_values(rows, by_id.take), b""), pa.scalar(None, pa.binary()))
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            _, by_id = _vocabulary(ranks.value)
-            for rows in _in_parts(batches):
-                pieces = pa.ListArray.from_arrays(rows.offsets, by_id.take(rows.values))
-                yield pc.if_else(rows.is_valid(), pc.binary_join(pieces, b""), pa.scalar(None, pa.binary()))
+            for batch in batches:
+                yield from map(texts_of, _in_parts(batch))
+
+        @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
+        def digests(batch: pa.Array) -> pa.Array:
+            sizes, ids, texts = pc.list_value_length(batch).cast(pa.int64()), [], []
+            for rows in _in_parts(batch):
+                numbers = pc.binary_join(_with_values(rows, lambda values: values.cast(pa.string())), ",").cast(pa.binary())
+                ids += [_sha256(n) for n in pc.if_else(rows.is_valid(), numbers, pa.scalar(None, pa.binary()))]
+                texts += map(_sha256, texts_of(rows))
+            return pa.StructArray.from_arrays([sizes, pa.array(ids, pa.string()), pa.array(texts, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-        self._encode, self._encode_chunk, self._join_chunks, self._decode = encode, encode_chunk, join_chunks, decode
+        self._encode, self._encode_chunk, self._join_chunks, self._decode, self._digests = encode, encode_chunk, join_chunks, decode, digests
 
     def encode(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """``id_col`` and ``tokens`` of every row; a null or empty text has no tokens.
@@ -136,14 +154,22 @@ class Tokenizer:
         chunks = chunks.repartition("id", "row", "at").withColumn("piece", self._encode_chunk("text", F.col("at") == 0, "last"))
         pieces = F.array_sort(F.collect_list(F.struct("at", "piece.tokens", "piece.text", "piece.open")))
         whole = chunks.groupBy("id", "row").agg(pieces.alias("pieces"), F.count_if(F.col("at") == 0).cast("int").alias("copies"))
-        whole = whole.select("id", self._join_chunks("pieces").alias("tokens"), "copies")
-        whole = whole.select("id", "tokens", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("id", "tokens")
+        whole = whole.select("id", "pieces", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+        whole = whole.select("id", self._join_chunks("pieces").alias("tokens"))
         return short.unionAll(whole).withColumnRenamed("id", id_col)
 
     def decode(self, tokens: Column) -> Column:
         """The bytes that the ids stand for; null stays null."""
         return self._decode(tokens)
 
+    def digests(self, tokens: Column) -> Column:
+        """A struct of ``n_tokens``, the SHA-256 of the ids joined by commas and that of the decoded bytes.
+
+        Applied to newly encoded tokens, it runs in the same Python call, so
+        neither ids nor decoded texts travel to the JVM. Null has null digests.
+        """
+        return self._digests(tokens)
+
 
 def tokenizer_at(spark: SparkSession, ranks_path: str | None = None) -> Tokenizer:
     """The tokenizer of a rank file; by default the multilingual one in the folder ``TOKENIZER_DIR``."""
@@ -154,5 +180,4 @@ def document_tokens(spark: SparkSession, folder: str, ranks_path: str | None = N
     """Digests of the token ids of each of the ``documents`` and of the text decoded from them."""
     tokenizer = tokenizer_at(spark, ranks_path)
     encoded = tokenizer.encode(read_table(spark, folder, "documents"))
-    ids = F.array_join(F.col("tokens").cast("array<string>"), ",")
-    return encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2(tokenizer.decode("tokens"), 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", tokenizer.digests(F.col("tokens")).alias("digests")).select("doc_id", "digests.*")
