@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.llm.storage import saved
+from tabspark.llm.storage import saved, unused
 from tabspark.llm.words import NON_ALPHANUMERIC
 from tabspark.sources.tables import read_table
 
@@ -136,4 +136,5 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no window of words with the benchmark, with their columns unchanged."""
-    return find_contamination(docs, benchmark, into="_found").where("_found.n_hit = 0").select(*[F.col(f"`{c}`") for c in docs.columns])
+    found = unused(docs, "found")
+    return find_contamination(docs, benchmark, into=found).where(F.col(found)["n_hit"] == 0).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -14,6 +14,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabspark.llm.storage import unused
 from tabspark.sources.tables import read_table
 
 #: Slots of the table; prime, so every step size visits all of them.
@@ -47,14 +48,15 @@ def place_on_shards(df: DataFrame, shards: list[str], key_col: str, into: str =
     small row per slot, whatever the number of rows or shards, and is broadcast.
     """
     owners = ",".join(map(str, fill_table(shards, slots)))
-    table = df.sparkSession.range(1).select(F.posexplode(F.split(F.lit(owners), ",")).alias("_slot", "_owner"))
-    table = table.select("_slot", F.element_at(F.array(*map(F.lit, shards)), F.col("_owner").cast("int") + 1).alias("_shard"))
-    placed = df.withColumn("_slot", slot_of(F.col(key_col), slots=slots)).join(F.broadcast(table), "_slot", "left")
-    kept = [F.col(f"`{c}`") for c in df.columns if c != into]
-    return placed.select(*kept, F.col("_shard").alias(into))
+    slot, owner = unused(df, "slot"), unused(df, "owner")
+    table = df.sparkSession.range(1).select(F.posexplode(F.split(F.lit(owners), ",")).alias(slot, "number"))
+    table = table.select(slot, F.element_at(F.array(*map(F.lit, shards)), F.col("number").cast("int") + 1).alias(owner))
+    placed = df.withColumn(slot, slot_of(F.col(key_col), slots=slots)).join(F.broadcast(table), slot, "left")
+    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() != into.lower()]
+    return placed.select(*kept, F.col(owner).alias(into))
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 64) -> DataFrame:
-    """The shard of each of the ``documents``, by its id."""
+    """The ``documents`` with all their columns and the shard of each, by its id."""
     names = [f"shard-{i:05d}" for i in range(shards)]
-    return place_on_shards(read_table(spark, folder, "documents").select("doc_id", "source"), names, "doc_id")
+    return place_on_shards(read_table(spark, folder, "documents"), names, "doc_id")

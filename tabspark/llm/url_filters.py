@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.llm.storage import saved
+from tabspark.llm.storage import saved, unused
 from tabspark.llm.words import mix
 from tabspark.sources.tables import read_table
 
@@ -130,10 +130,12 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url_col: str = "url") ->
         offsets = np.concatenate([[0], np.cumsum([len(h) for h in hashes])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(out, pa.string()))
 
-    judged = pages.withColumn("_keys", keys).withColumn("_verdicts", verdicts(F.transform("_keys", lambda k: F.xxhash64(k))))
-    fitting = F.filter(F.arrays_zip(F.transform("_keys", lambda k: F.length(k)).alias("length"), F.col("_keys").alias("rule"), F.col("_verdicts").alias("verdict")), lambda k: k["verdict"].isNotNull())
-    longest = judged.withColumn("_longest", F.array_max(fitting))
-    return longest.select(*rest, "host", "path", F.col("_longest.rule").alias("rule"), F.coalesce("_longest.verdict", F.lit("allow")).alias("verdict"))
+    known, judged, longest = unused(pages, "keys"), unused(pages, "verdicts"), unused(pages, "longest")
+    pages = pages.withColumn(known, keys).withColumn(judged, verdicts(F.transform(known, lambda k: F.xxhash64(k))))
+    lengths = F.transform(known, lambda k: F.length(k))
+    fitting = F.filter(F.arrays_zip(lengths.alias("length"), F.col(known).alias("rule"), F.col(judged).alias("verdict")), lambda k: k["verdict"].isNotNull())
+    pages = pages.withColumn(longest, F.array_max(fitting))
+    return pages.select(*rest, "host", "path", F.col(longest)["rule"].alias("rule"), F.coalesce(F.col(longest)["verdict"], F.lit("allow")).alias("verdict"))
 
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}

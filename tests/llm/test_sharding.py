@@ -42,7 +42,7 @@ def test_even_and_stable():
 
 def test_rows_keep_columns_and_equal_keys_share_a_shard(spark):
     rows = [(1, "x", "old"), (1, "x", "old"), (None, None, None), (None, "", "y"), (2, "y" * 100000, "z")]
-    df = spark.createDataFrame(rows, "k long, _text string, shard string")
+    df = spark.createDataFrame(rows, "k long, slot string, shard string")
     got = place_on_shards(df, ["a", "b", "c"], "k")
     assert sorted(got.columns) == sorted(df.columns)
     shards = {}
@@ -52,6 +52,8 @@ def test_rows_keep_columns_and_equal_keys_share_a_shard(spark):
 
 
 def test_documents_spread_evenly(spark, medium):
-    rows = document_shards(spark, medium, shards=4).collect()
+    placed = document_shards(spark, medium, shards=4)
+    assert placed.columns == [*spark.read.parquet(f"{medium}/documents.parquet").columns, "shard"]
+    rows = placed.collect()
     assert len({r.doc_id for r in rows}) == len(rows) == spark.read.parquet(f"{medium}/documents.parquet").count()
     assert min(Counter(r.shard for r in rows).values()) > len(rows) / 6

@@ -33,6 +33,8 @@ def test_verdicts_equal_plain_rules(spark):
     assert got.columns == ["page_id", "url", "host", "path", "rule", "verdict"]
     assert {r.page_id: tuple(r)[2:] for r in got.collect()} == {i: judged_plainly(u, rules) for i, u in enumerate(urls)}
     assert judge_urls(spark.createDataFrame([], "url string"), rules).count() == 0
+    clash = judge_urls(spark.createDataFrame([("http://a.net/", 1, 2, 3)], "url string, keys int, Verdicts int, longest int"), rules).first()
+    assert (clash["keys"], clash["Verdicts"], clash["longest"], clash["verdict"]) == (1, 2, 3, "block")
     assert judge_urls(spark.createDataFrame([("http://a.net/",)], "url string"), {}).first().verdict == "allow"
     with pytest.raises(ValueError):
         judge_urls(got, {"net": "block"})
