@@ -148,6 +148,20 @@ def _rarest(width: int, percent: int, counts):
     return rarest
 
 
+def _meeting(rare: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``rare`` with those outside their bucket's main component that have the same shingle.
+
+    From the first shingle on that two similar sets share, the smaller one still
+    has most of its own left. So it suffices to look for it among the early
+    shingles of the smaller set. Pages of one template that are not quite
+    similar share only later ones and do not meet.
+    """
+    other = rare.where("outside").select("shingle", F.col("node").alias("other"), F.col("component").alias("other_component"), F.col("left").alias("other_left"), F.col("size").alias("other_size"))
+    early, other_early = F.col("left") * (100 + percent) >= F.col("size") * 2 * percent, F.col("other_left") * (100 + percent) >= F.col("other_size") * 2 * percent
+    smaller = rare.where(early).join(other, "shingle").where("size <= other_size")
+    return smaller.unionByName(rare.join(other.where(other_early), "shingle").where("size > other_size"))
+
+
 def _pairs_across(unsettled: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs of nodes of different components, one of them outside its bucket's main one, that share a rare shingle."""
     counted = unsettled.select("node", "text").mapInArrow(_count(width), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
@@ -156,10 +170,9 @@ def _pairs_across(unsettled: DataFrame, width: int, percent: int) -> DataFrame:
         counts[row.cell] = row.n
     counts = unsettled.sparkSession.sparkContext.broadcast(counts)
     rare = saved(unsettled.mapInArrow(_rarest(width, percent, counts), "node long, component long, outside boolean, shingle long, left long, size long"))
-    outside = rare.where("outside").select("shingle", F.col("node").alias("other"), F.col("component").alias("other_component"), F.col("left").alias("other_left"), F.col("size").alias("other_size"))
     # From the first shingle that two sets share in this order on, enough must be left of both for the wanted overlap.
     enough = F.least("left", "other_left") * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
-    across = rare.join(outside, "shingle").where((F.col("component") != F.col("other_component")) & enough)
+    across = _meeting(rare, percent).where((F.col("component") != F.col("other_component")) & enough)
     return across.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tabspark.llm.components import connected_components
-from tabspark.llm.near_duplicates import document_groups, near_duplicates
+from tabspark.llm.near_duplicates import _meeting, document_groups, near_duplicates
 
 
 def shingle_set(text, width):
@@ -59,6 +59,17 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, width):
     assert len(got) == len(rows)
 
 
+def test_pages_of_one_template_do_not_all_meet(spark):
+    """Pages that share 76 of 88 shingles each are under the threshold; the shared ones come late in every set."""
+    pages = 400
+    rows = [(page, page, True, page * 100 + at if at < 12 else -at, 88 - at, 88) for page in range(pages) for at in range(18)]
+    similar = [(1000, 1000, True, 7, 50, 50), (1001, 1001, True, 7, 49, 50)]
+    rare = spark.createDataFrame(rows + similar, "node long, component long, outside boolean, shingle long, left long, size long")
+    met = _meeting(rare, 80)
+    assert met.where("node = 1000 and other = 1001").count() == 1
+    assert met.count() <= 20 * pages
+
+
 def test_empty_table_missing_ids_and_clashing_columns(spark):
     schema = "doc_id long, text string, node long, component string, a int"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
