@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabspark.llm.decontamination import drop_contaminated
 from tabspark.llm.near_duplicates import drop_near_duplicates
-from tabspark.llm.personal_data import replace_personal_data
+from tabspark.llm.personal_data import replace_personal_data, session_key
 from tabspark.llm.storage import saved
 from tabspark.llm.tokens import tokenizer_at
 from tabspark.llm.toxicity import drop_toxic, learn_lexicon
@@ -35,7 +35,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by pseudonyms; set ``corpus.pseudonym.key`` in the session to a secret of your own."""
-    return replace_personal_data(docs, spark.conf.get("corpus.pseudonym.key", "change-me"))
+    return replace_personal_data(docs, session_key(spark))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,9 @@
 import re
+from datetime import date, timedelta
 
-from tabspark.llm.personal_data import KINDS, document_pseudonyms, permute, pseudonymise, replace_personal_data
+import pytest
+
+from tabspark.llm.personal_data import KEY_CONF, KINDS, document_pseudonyms, permute, pseudonymise, replace_personal_data, session_key
 
 KEY = b"key of this test"
 
@@ -8,7 +11,7 @@ KEY = b"key of this test"
 VALUES = {
     "email": ["ann.b7@mail.example.com", "x@example.org"],
     "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
-    "date": ["1987-05-23", "23.05.1987"],
+    "date": ["1987-05-23", "23.05.1987", "05/23/1987"],
     "ip": ["10.1.200.7"],
     "ssn": ["123-45-6789"],
     "card": ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"],
@@ -62,9 +65,50 @@ def test_values_beside_other_numbers_are_found():
     assert pseudonymise("BE68 5390 0754 7034 PAID", KEY) == (pseudonymise("BE68 5390 0754 7034", KEY)[0] + " PAID", {"iban": 1})
 
 
+def test_dates_stay_linked_across_notations_and_apart_from_each_other():
+    days = [date(1987, 1, 1) + timedelta(days=i) for i in range(400)]
+    for notations in (("%Y-%m-%d", "%d.%m.%Y", "%d/%m/%Y"), ("%Y-%m-%d", "%m/%d/%Y")):
+        for day in days:
+            if day.day > 12:
+                new = [pseudonymise(day.strftime(n), KEY)[0] for n in notations]
+                assert len({re.sub(r"\D", "", n) for n in new}) > 1
+                year, month, number = new[0].split("-")
+                assert new == [n.replace("%Y", year).replace("%m", month).replace("%d", number) for n in notations]
+    slashed = {d.strftime(n) for d in days for n in ("%d/%m/%Y", "%m/%d/%Y")}
+    assert len({pseudonymise(s, KEY)[0] for s in slashed}) == len(slashed)
+    new, counts = pseudonymise("born 1987-05-23T10:00", KEY)
+    assert counts == {"date": 1} and new == f"born {pseudonymise('1987-05-23', KEY)[0]}T10:00"
+
+
+def test_telephone_numbers_by_country_script_and_in_lists():
+    # Made-up numbers.
+    same = [pseudonymise(v, KEY)[0] for v in ("+49 30 1234567", "+49301234567", "+49 (30) 123-4567")]
+    assert len({re.sub(r"\D", "", v) for v in same}) == 1 and all(v.startswith("+49") for v in same)
+    assert pseudonymise("+353 20 912 3456", KEY)[0].startswith("+353 ")
+    eastern = str.maketrans("0123456789", "٠١٢٣٤٥٦٧٨٩")
+    new, counts = pseudonymise("+49 30 1234567".translate(eastern), KEY)
+    assert counts == {"phone": 1} and new == same[0].translate(eastern)
+    for text in ("pages 100 200 300 400", "100 200 300 400 500 600", "in 2019 2020 2021"):
+        assert pseudonymise(text, KEY) == (text, {})
+    assert pseudonymise("call 612 345 678 now", KEY)[1] == {"phone": 1}
+
+
+def test_a_session_without_a_key_gets_a_random_one(spark):
+    before = spark.conf.get(KEY_CONF, None)
+    try:
+        spark.conf.unset(KEY_CONF)
+        with pytest.warns(UserWarning, match=KEY_CONF):
+            key = session_key(spark)
+        assert len(key) == 64 and session_key(spark) == key
+        spark.conf.set(KEY_CONF, "own")
+        assert session_key(spark) == "own"
+    finally:
+        spark.conf.set(KEY_CONF, before) if before else spark.conf.unset(KEY_CONF)
+
+
 def test_rows_and_columns_stay(spark):
     rows = [(1, "call +1 (583) 555-8469", 22, "a"), (1, "call +1 (583) 555-8469", 22, "a"), (None, None, None, None), (2, "", 0, "b"), (3, "x " * 50000, 100000, "c")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, email string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, changed string")
     got = replace_personal_data(docs, "k")
     assert got.columns == docs.columns and got.dtypes == docs.dtypes
     got, want = (sorted(map(tuple, table), key=lambda r: str((r[0], r[3]))) for table in (got.collect(), rows))
