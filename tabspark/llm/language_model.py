@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,10 +162,11 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     """Logarithms (base 10) of the probability of each text, learned from the rows where ``held_out`` is false.
 
     Tokens are the words between white space, A-Z lower-cased, and one end per
-    text, so a null or empty text has one token. Returns the id (unique per
-    row), ``held_out``, ``n_tokens``, ``n_known`` (seen in training),
-    ``train_tokens``, ``base_score`` (smoothed token frequencies alone) and
-    ``score`` (the mixing model).
+    text, so a null or empty text has one token. Returns one row per input row,
+    repeated ones too: the id, ``held_out``, ``n_tokens``, ``n_known`` (seen in
+    training), ``train_tokens``, ``base_score`` (smoothed token frequencies
+    alone), ``score`` (the mixing model) and ``bits_per_byte``, the same score
+    as bits spent on each byte of UTF-8 (null without text).
     """
     source = docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"), F.col(text_col).cast("string").alias("text"))
     training = source.where(~F.coalesce("held_out", F.lit(False))).select("text")
@@ -182,21 +184,22 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = TokenScorer(*shared.value)
         for batch in batches:
-            sizes, found = [], []
+            sizes, found, lengths = [], [], pc.fill_null(pc.binary_length(batch.column(2)), 0).cast(pa.int64())
             for _, text in _tokens(batch.column(2)):
                 sizes.append(len(text))
                 found.append(scorer.score(text))
             known, logs, coded, rare = zip(*found, strict=True) if found else ([], [], [], [])
             offsets = pa.array(np.concatenate([[0], np.cumsum([len(r) for r in rare])]).astype(np.int32))
             rare = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, dtype=np.uint64), *rare]).view(np.int64)))
-            columns = [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(known, pa.int64()), pa.array(logs, pa.float64()), pa.array(coded, pa.float64()), rare]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "held_out", "n_tokens", "known", "logs", "coded", "rare"])
-
-    schema = f"id {source.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens long, known long, logs double, coded double, rare array<long>"
-    scored = saved(source.mapInArrow(score, schema))
-    rare = scored.select("id", F.explode("rare").alias("token")).join(counts, "token", "left")
-    rare = rare.groupBy("id").agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_logs"))
-    both = scored.drop("rare").join(rare, "id", "left")
+            columns = [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), lengths, pa.array(known, pa.int64()), pa.array(logs, pa.float64()), pa.array(coded, pa.float64()), rare]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "held_out", "n_tokens", "n_bytes", "known", "logs", "coded", "rare"])
+
+    schema = f"id {source.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_bytes long, known long, logs double, coded double, rare array<long>"
+    # Rows are numbered before they are saved, as ids may repeat.
+    scored = saved(source.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+    rare = scored.select("row", F.explode("rare").alias("token")).join(counts, "token", "left")
+    rare = rare.groupBy("row").agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_logs"))
+    both = scored.drop("rare").join(rare, "row", "left")
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
     whole = float(np.log10(total + SMOOTHING * (distinct + 1)))
     return both.select(
@@ -207,6 +210,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         F.lit(total).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * whole).alias("base_score"),
         (logs + F.col("coded")).alias("score"),
+        F.when(F.col("n_bytes") > 0, -(logs + F.col("coded")) * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 

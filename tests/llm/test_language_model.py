@@ -54,3 +54,13 @@ def test_code_probabilities_sum_to_one():
     start = mixer.log_probability(before)
     total = sum(math.exp(mixer.log_probability(np.append(before, t)) - start) for t in after)
     assert total == pytest.approx(1, abs=1e-3)
+
+
+def test_repeated_ids_are_scored_apart(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 2)
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "é"), (None, "a b"), (2, "")]
+    got = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(False)).collect()
+    assert sorted((r.n_tokens, r.n_known) for r in got) == [(1, 1), (2, 2), (3, 3), (5, 5), (5, 5)]
+    for r in got:
+        size = {5: 7, 3: 3, 2: 2}.get(r.n_tokens)
+        assert r.bits_per_byte == (size and pytest.approx(-r.score / math.log10(2) / size))
