@@ -112,15 +112,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
 
     Nearness is the inner product, ties go to the smaller id. Rows whose vector
     is null, all zero or holds a null or non-finite component take no part, nor
-    do rows without an id. Vectors must be of equal length and ids unique.
+    do rows without an id. Vectors must be of equal length. An id on several rows
+    is one item, as near as the nearest of its vectors.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     source = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("is_query"))
     source = saved(source.where("id is not null and vector is not null").where(finite))
 
     # Of equal vectors the k + 1 with the least ids can be results.
-    copies = source.withColumn("copy", F.row_number().over(Window.partitionBy("vector").orderBy("id"))).where(F.col("copy") <= k + 1)
-    members = saved(copies.groupBy("vector").agg(F.min("id").alias("node"), F.sort_array(F.collect_list("id")).alias("ids")))
+    copies = source.withColumn("copy", F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))).where(F.col("copy") <= k + 1)
+    members = saved(copies.groupBy("vector").agg(F.min("id").alias("node"), F.sort_array(F.collect_set("id")).alias("ids")))
     nodes = saved(members.select("node", _round("vector").alias("r")).select("node", "r.*"))
     graph = build_graph(nodes)
 
@@ -143,9 +144,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     near = near.join(members.select(F.col("node").alias("other"), F.col("vector").alias("b"), "ids"), "other").join(members.select(F.col("node").alias("query"), F.col("vector").alias("a")), "query")
     product = F.aggregate(F.zip_with("a", "b", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
     ranked = near.select("query", product.alias("score"), F.explode("ids").alias("other"))
-    ranked = _largest(ranked, ["query"], k + 1)
+    ranked = _largest(ranked.groupBy("query", "other").agg(F.max("score").alias("score")), ["query"], k + 1)
     asked = source.where("is_query").select("id", "vector").join(members.select("vector", F.col("node").alias("query")), "vector").select("id", "query")
-    each = asked.join(ranked, "query").where("id <> other")
+    each = asked.join(ranked, "query").where("id <> other").groupBy("id", "other").agg(F.max("score").alias("score"))
     each = each.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "other"))).where(F.col("rank") <= k)
     return each.select(F.col("id").alias("query_id"), "rank", F.col("other").alias(id_col), "score")
 

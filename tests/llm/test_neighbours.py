@@ -66,3 +66,9 @@ def test_small_tables_are_exact_and_odd_vectors_take_no_part(spark):
     assert nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
     two = nearest_neighbours(df.where("vec_id in (1, 2)"), F.lit(True)).collect()
     assert sorted((r.query_id, r["rank"], r.vec_id) for r in two) == [(1, 1, 2), (2, 1, 1)]
+
+
+def test_an_id_on_several_rows_is_one_item(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 1.0]), (2, [3.0, 0.0]), (3, [2.0, 0.0]), (3, [2.0, 0.0])]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True), k=2).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2, 3.0), (1, 2, 3, 2.0), (2, 1, 3, 6.0), (2, 2, 1, 3.0), (3, 1, 2, 6.0), (3, 2, 1, 2.0)]
