@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -27,31 +27,33 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
-def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the cluster's shared checkpoint location.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that driver and executors share, from ``spark.checkpoint.dir``.
 
-    The location is read from ``spark.checkpoint.dir``. Only when it is unset
-    (local runs and tests) a fresh temporary folder is created and recorded in
-    the session, so every later call in this session shares it.
+    Where it is unset, local sessions get a fresh temporary folder, recorded in
+    the session so that later calls share it. Elsewhere that is an error:
+    executors on other machines could not read such a folder.
     """
     base = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors can reach")
         base = tempfile.mkdtemp(prefix="tabspark-")
-        spark.conf.set(CHECKPOINT_CONF, base)
         spark.sparkContext.setCheckpointDir(base)
-    base = str(base)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, *parts) if parts else base
-    return path
+    return str(base).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, not yet existing folder path under the shared location."""
-    root = shared_dir(spark, "tabspark-work")
-    if "://" not in root:
-        os.makedirs(root, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
-    import uuid
-
-    return f"{root}/{name}-{uuid.uuid4().hex}"
+    """A new, empty folder under the shared one, on the file system that Spark resolves it to.
+
+    Returns a plain path if that is the local file system and also the
+    session's default one, else a full URI.
+    """
+    context = spark.sparkContext
+    hadoop, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    folder = hadoop.Path(f"{shared_dir(spark)}/tabspark-work/{name}-{uuid.uuid4().hex}")
+    fs = folder.getFileSystem(conf)
+    fs.mkdirs(folder)
+    full = fs.makeQualified(folder).toUri()
+    local = full.getScheme() == hadoop.FileSystem.getDefaultUri(conf).getScheme() == "file"
+    return full.getPath() if local else full.toString()
