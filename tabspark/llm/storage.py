@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame
 
-CHECKPOINT_CONF = "spark.checkpoint.dir"
+from tabspark.session import shared_dir
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -15,17 +14,11 @@ def saved(df: DataFrame) -> DataFrame:
 
     Later steps then start from files that outlive a lost executor, and Spark
     knows the table's true size when it picks a join. Like Spark's own
-    checkpoints, the files stay until the folder's owner clears it. Where the
-    setting is missing (local runs), a fresh temporary folder takes its place.
+    checkpoints, the files stay until the folder's owner clears it.
     """
-    spark = df.sparkSession
-    base = spark.conf.get(CHECKPOINT_CONF, None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="tabspark-")
-        spark.conf.set(CHECKPOINT_CONF, base)
-    path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    path = f"{shared_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def unused(df: DataFrame, name: str) -> str:
