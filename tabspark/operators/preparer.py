@@ -60,10 +60,7 @@ class FeaturePreparerModel(Model, _PreparerParams, MLWritable, MLReadable):
         self._set(outputCol=outputCol)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        from pyspark.sql import functions as F
-
-        feats = F.array(*self.state.feature_columns())
-        return dataset.withColumn(self.getOrDefault("outputCol"), array_to_vector(feats))
+        return dataset.withColumn(self.getOrDefault("outputCol"), array_to_vector(self.state.feature_array()))
 
     def write(self) -> MLWriter:
         return _ModelWriter(self)

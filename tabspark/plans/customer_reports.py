@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tabspark.operators import clean as C
 from tabspark.operators import evaluate as E
 from tabspark.operators import features as FT
-from tabspark.operators import model as M
 from tabspark.operators.ranking import numbered
-from tabspark.operators.saved_model import SavedModel, fit_saved_model
+from tabspark.operators.saved_model import SavedModel, fit_prepared, fit_saved_model
 from tabspark.plans import subscriber_reports as subs
 from tabspark.session import fresh_dir
 from tabspark.sources import outputs as O
@@ -90,9 +89,8 @@ def backtest_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
             earlier = counts.where(F.col("quarter") < r["quarter"]).groupBy("column", "number", "text").agg(F.sum("rows").alias("rows"))
             state = FT.fit_counted(earlier, NUMERIC, CATEGORICAL)
             weights = {y: sum(before) / (2 * before[y]) for y in (0, 1)}
-            train = state.transform(labelled.where(F.col("quarter") < r["quarter"]), keep=["label"], as_array=False)
-            _, model = M.fit_logistic(M.attach_weights(train, "auto", weights), state.feature_names(), build_model=False)
-            rows = labelled.where(F.col("quarter") == r["quarter"]).select("quarter", "label", SavedModel(state, model).probability().alias("proba"))
+            model = fit_prepared(state, labelled.where(F.col("quarter") < r["quarter"]), "auto", weights)
+            rows = labelled.where(F.col("quarter") == r["quarter"]).select("quarter", "label", model.probability().alias("proba"))
             scored.append(rows.withColumn("train_rows", F.lit(sum(before)).cast("long")))
         before = [before[0] + r["n0"], before[1] + r["n1"]]
     counts.unpersist()
