@@ -124,11 +124,12 @@ STREAM_TYPES = {"SeniorCitizen": "bigint", "tenure": "bigint", "MonthlyCharges":
 
 
 def ingest_csv_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, columns: Sequence[str], max_files: int = 1, **kw
+    spark: SparkSession, source: str, output: str, checkpoint: str, columns: Sequence[str], max_files: int = 1000, **kw
 ) -> StreamingQuery:
     """Ingests export files as they land under ``source``: each new file is read, aligned by header,
     cleaned and typed, and written once. The file source's checkpoint remembers which files were
-    taken, so a restart does not ingest a file again.
+    taken, so a restart does not ingest a file again. Files that wait together are
+    read together, up to ``max_files``: a batch costs more than most files.
     """
     listing = (
         spark.readStream.format("binaryFile")
