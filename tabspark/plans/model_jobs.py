@@ -279,8 +279,7 @@ def audit_predictions(spark: SparkSession, folder: str, output_root: str | None
     """Writes predictions, then reads every run folder back: files, rows, header check, agreement."""
     root = output_root or fresh_dir(spark, "predictions")
     written = write_predictions(spark, folder, root)
-    preds = prediction_rows(spark, folder)
-    folders = _run_folders(spark, folder, preds)
+    folders = _run_folders(spark, folder, written)
     audit = O.audit_csv_folders(spark, {g: os.path.join(root, p) for g, p in folders.items()}, PREDICTION_HEADER)
     return audit.join(written.select("run_id", F.col("rows").alias("_w")), on="run_id", how="left").select(
         "run_id", "files", "rows", "header_ok", F.coalesce(F.col("rows") == F.col("_w"), F.lit(False)).alias("matches")
