@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from tabspark.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 GROUP = ["run_id", "split"]
+ROWS_PER_TASK = 1_000_000
 
 
 def scored(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,8 +152,14 @@ def approx_roc_auc(spark: SparkSession, folder: str, bins: int = 1 << 17) -> Dat
 
 
 def retried_score_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs written more than once per run, extra copies, and pairs whose copies disagree."""
+    """Pairs written more than once per run, extra copies, and pairs whose copies disagree.
+
+    Hardly any pair repeats, so counting takes memory for every row of a task;
+    tasks therefore get about ROWS_PER_TASK rows each, however large the table is.
+    """
     s = scored(spark, folder)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(s.count() / ROWS_PER_TASK))
+    s = s.repartition(tasks, "run_id", "row_id")
     per_pair = s.groupBy("run_id", "row_id").agg(
         F.count(F.lit(1)).alias("c"),
         F.count_distinct(F.struct("proba", "label", "split")).alias("versions"),
