@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,15 @@ POSITIVE_LABEL_TEXT = ("yes", "true", "1")
 NEGATIVE_LABEL_TEXT = ("no", "false", "0")
 
 
+def apart(value: Column, change: Callable[[Column], Column]) -> Column:
+    """``change(value)`` as a lambda, which stays out of the code that Spark compiles for a whole stage.
+
+    For expressions used on many columns: together they would make a method
+    too large for the JVM to optimise, which then runs several times slower.
+    """
+    return F.transform(F.array(value), change)[0]
+
+
 def has_padding(c: Column | str) -> Column:
     """True when the first or last character is white space (false for '' and null)."""
     c = F.col(c) if isinstance(c, str) else c
@@ -43,7 +54,7 @@ def trim_white_space(c: Column | str) -> Column:
     end character is white space.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(has_padding(c), F.btrim(c, F.lit(WHITE_SPACE))).otherwise(c)
+    return apart(c, lambda text: F.when(has_padding(text), F.btrim(text, F.lit(WHITE_SPACE))).otherwise(text))
 
 
 def parse_number(c: Column | str) -> Column:
