@@ -1,9 +1,9 @@
 """The feature preparation as a ``pyspark.ml`` estimator, so it can sit in a ``Pipeline``.
 
 ``FeaturePreparer.fit`` learns the state with ``fit_features`` (fit set only);
-``FeaturePreparerModel.transform`` is one projection that appends the
-features as an MLlib vector. Both save and load like MLlib stages; the fitted
-state is stored as JSON next to the parameters.
+``FeaturePreparerModel.transform`` appends the features as an MLlib vector,
+which is sparse where most features are 0. Both save and load like MLlib
+stages; the fitted state is stored as JSON next to the parameters.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import (
     DefaultParamsReadable,
@@ -60,7 +60,19 @@ class FeaturePreparerModel(Model, _PreparerParams, MLWritable, MLReadable):
         self._set(outputCol=outputCol)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self.getOrDefault("outputCol"), array_to_vector(self.state.feature_array()))
+        """Categories become numbers, and those vectors with a single 1, or none for an unseen category."""
+        output = self.getOrDefault("outputCol")
+        numbers = {f"{self.uid}_{i}": x for i, x in enumerate(self.state.scaled())}
+        codes, marked = [f"{self.uid}_code{i}" for i in range(len(self.state.categorical))], []
+        rows = dataset.drop(output).withColumns(numbers)
+        if codes:
+            marked = [f"{code}_ones" for code in codes]
+            sizes = [len(self.state.vocabulary[c]) for c in self.state.categorical]
+            coded = {code: self.state.category_number(c).cast("double") for code, c in zip(codes, self.state.categorical, strict=True)}
+            # The encoder drops the last number, which stands for unseen categories.
+            last = dataset.sparkSession.createDataFrame([tuple(map(float, sizes))], codes)
+            rows = OneHotEncoder(inputCols=codes, outputCols=marked).fit(last).transform(rows.withColumns(coded))
+        return VectorAssembler(inputCols=[*numbers, *marked], outputCol=output).transform(rows).drop(*numbers, *codes, *marked)
 
     def write(self) -> MLWriter:
         return _ModelWriter(self)
